@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import FEATURE_COLUMNS, Settings
+from churnlens.operators import align as AL
+from churnlens.operators import impute as IM
 from churnlens.operators import labels as L
+from churnlens.operators import linear as LIN
+from churnlens.operators import metrics as M
+from churnlens.operators import reports as RP
+from churnlens.operators import shap as SH
+from churnlens.operators import trees as TR
+from churnlens.plans import explain as EX
 from churnlens.operators import rollup as R
 from churnlens.operators import sessions as S
 from churnlens.operators.cleaning import clean_events, quarantine_bad_events
@@ -24,7 +32,13 @@ from churnlens.plans import cohorts as C
 from churnlens.session import work_dir
 from churnlens.sources.events import load_period_events, period_rows, read_events
 from churnlens.sources.sinks import materialize, write_table
-from churnlens.sources.tables import table_path
+from churnlens.sources.tables import (
+    read_candidate_report,
+    read_gbt_trees,
+    read_logit_weights,
+    read_test_predictions,
+    table_path,
+)
 
 SETTINGS = Settings()
 
@@ -252,3 +266,145 @@ def build_train_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(F.lit("train").alias("split"), *cols).unionByName(
         test.select(F.lit("test").alias("split"), *cols)
     )
+
+
+# ---- stored scores: metrics and reports -------------------------------------
+
+# Threshold kept by the winning candidate of the stored run.
+STORED_BEST_THRESHOLD = 0.10
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_test_predictions(spark, data_dir)
+
+
+def roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.roc_auc(_predictions(spark, data_dir))
+
+
+def average_precision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.average_precision(_predictions(spark, data_dir))
+
+
+def f1_at_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.f1_at_threshold(_predictions(spark, data_dir), STORED_BEST_THRESHOLD)
+
+
+def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.threshold_sweep(_predictions(spark, data_dir))
+
+
+def best_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.best_threshold(M.threshold_sweep(_predictions(spark, data_dir)))
+
+
+def roc_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.roc_curve(_predictions(spark, data_dir))
+
+
+def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.pr_curve(_predictions(spark, data_dir))
+
+
+def curve_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.curve_areas(_predictions(spark, data_dir))
+
+
+def holdout_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.holdout_metrics(_predictions(spark, data_dir), STORED_BEST_THRESHOLD, "future")
+
+
+def roc_auc_binned_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.roc_auc_binned(_predictions(spark, data_dir))
+
+
+def apply_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.apply_threshold(_predictions(spark, data_dir), STORED_BEST_THRESHOLD).select(
+        "user_id", "churn_proba", "churn_pred"
+    )
+
+
+def top_at_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.top_at_risk(_predictions(spark, data_dir), 200)
+
+
+def candidate_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.candidate_leaderboard(read_candidate_report(spark, data_dir))
+
+
+def choose_best_candidate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.choose_best_candidate(read_candidate_report(spark, data_dir))
+
+
+def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested run records written as JSON documents and read back."""
+    records = RP.run_records(read_candidate_report(spark, data_dir))
+    return RP.store_run_records(records, work_dir(spark, "run_report"))
+
+
+# ---- stored models: scoring, importances, explanations ---------------------
+
+
+def _model_features(spark: SparkSession, data_dir: str) -> list[str]:
+    return LIN.feature_order(read_logit_weights(spark, data_dir))
+
+
+def stored_enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched history users, stored once for the scoring and SHAP jobs."""
+    enriched, _ = enrich_features(stored_history_users(spark, data_dir), SETTINGS.clip_quantile)
+    return materialize(enriched, "enriched_history")
+
+
+def score_users_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, _ = enrich_features(stored_history_users(spark, data_dir), SETTINGS.clip_quantile)
+    return LIN.score_with_logit(enriched, read_logit_weights(spark, data_dir))
+
+
+def score_users_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, _ = enrich_features(stored_history_users(spark, data_dir), SETTINGS.clip_quantile)
+    return TR.score_with_trees(enriched, TR.load_trees(read_gbt_trees(spark, data_dir)))
+
+
+def feature_importances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = read_logit_weights(spark, data_dir).filter(F.col("position") >= 1).select("feature")
+    return TR.split_gain_importances(read_gbt_trees(spark, data_dir), features)
+
+
+def shap_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = stored_enriched_history(spark, data_dir)
+    trees = TR.load_trees(read_gbt_trees(spark, data_dir))
+    return SH.shap_values(enriched, trees, _model_features(spark, data_dir))
+
+
+def shap_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = stored_enriched_history(spark, data_dir)
+    trees = TR.load_trees(read_gbt_trees(spark, data_dir))
+    return SH.mean_abs_shap(enriched, trees, _model_features(spark, data_dir))
+
+
+def at_risk_explained_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 200 users by tree score, each with its three strongest features."""
+    enriched = stored_enriched_history(spark, data_dir)
+    trees = TR.load_trees(read_gbt_trees(spark, data_dir))
+    features = _model_features(spark, data_dir)
+    return EX.explain_top_users(enriched, trees, features, n=200, top_features=3)
+
+
+def evaluate_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tree model scored on the newest labelled month's cohort."""
+    tt = C.build_train_test(_events(spark, data_dir), SETTINGS, flip=False)
+    trees = TR.load_trees(read_gbt_trees(spark, data_dir))
+    scored = TR.score_with_trees(tt.test, trees).join(tt.test.select("user_id", "churn"), "user_id")
+    scored = materialize(scored, "saved_model_scores")
+    return M.holdout_metrics(scored, STORED_BEST_THRESHOLD, "future", label="churn")
+
+
+def align_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History user table aligned to the stored model's feature order."""
+    return AL.align_features(history_user_table(spark, data_dir), _model_features(spark, data_dir))
+
+
+def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median of each model feature over the training rows."""
+    tt = C.build_train_test(_events(spark, data_dir), SETTINGS, flip=False)
+    return IM.medians_table(spark, IM.learn_medians(tt.train, FEATURE_COLUMNS))
