@@ -1,0 +1,39 @@
+"""Reading a fitted MLlib boosted-tree model as a node table.
+
+A saved ``GBTClassificationModel`` keeps its nodes in Parquet (``data/``)
+and its tree weights in ``treesMetadata/``. The probability of class 1 is
+``sigmoid(2 * sum(weight * leaf))``, so node values are doubled to give
+log-odds. Cover is the weighted row count of each node. The saved layout is
+MLlib's own, and the tests pin it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def gbt_node_table(spark: SparkSession, saved_learner_path: str, features: list[str]) -> DataFrame:
+    """Node table in the stored-model layout (tree_id, node_id, left_child,
+    right_child, feature, threshold, missing_go_left, leaf_value, cover,
+    gain, tree_weight) from a saved MLlib GBT learner."""
+    nodes = spark.read.parquet(f"{saved_learner_path}/data")
+    # Tree metadata rows are (tree id, tree metadata JSON, tree weight).
+    weights = spark.read.parquet(f"{saved_learner_path}/treesMetadata").select(
+        F.col("_1").alias("treeID"), F.col("_3").alias("w")
+    )
+    names = F.element_at(F.array(*[F.lit(f) for f in features]), F.col("nodeData.split.featureIndex") + 1)
+    leaf = F.col("nodeData.leftChild") < 0
+    return nodes.join(weights, "treeID").select(
+        F.col("treeID").cast("int").alias("tree_id"),
+        F.col("nodeData.id").cast("int").alias("node_id"),
+        F.when(~leaf, F.col("nodeData.leftChild")).cast("int").alias("left_child"),
+        F.when(~leaf, F.col("nodeData.rightChild")).cast("int").alias("right_child"),
+        F.when(~leaf, names).alias("feature"),
+        F.when(~leaf, F.col("nodeData.split.leftCategoriesOrThreshold")[0]).alias("threshold"),
+        F.when(~leaf, F.lit(True)).alias("missing_go_left"),
+        F.when(leaf, F.col("nodeData.prediction") * 2.0).alias("leaf_value"),
+        F.col("nodeData.impurityStats")[0].alias("cover"),
+        F.when(~leaf, F.col("nodeData.gain")).alias("gain"),
+        F.col("w").alias("tree_weight"),
+    )

@@ -18,10 +18,13 @@ from churnlens.operators import impute as IM
 from churnlens.operators import labels as L
 from churnlens.operators import linear as LIN
 from churnlens.operators import metrics as M
+from churnlens.operators import models as MD
 from churnlens.operators import reports as RP
 from churnlens.operators import shap as SH
 from churnlens.operators import trees as TR
 from churnlens.plans import explain as EX
+from churnlens.plans import scoring as SC
+from churnlens.plans import training as TRN
 from churnlens.operators import rollup as R
 from churnlens.operators import sessions as S
 from churnlens.operators.cleaning import clean_events, quarantine_bad_events
@@ -29,7 +32,7 @@ from churnlens.operators.enrich import caps_table, clip_caps, derive_features, e
 from churnlens.operators.periods import period_end_micros, period_ends
 from churnlens.operators.sampling import flip_labels, sample_users, stratified_split
 from churnlens.plans import cohorts as C
-from churnlens.session import work_dir
+from churnlens.session import path_exists, work_dir
 from churnlens.sources.events import load_period_events, period_rows, read_events
 from churnlens.sources.sinks import materialize, write_table
 from churnlens.sources.tables import (
@@ -408,3 +411,124 @@ def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median of each model feature over the training rows."""
     tt = C.build_train_test(_events(spark, data_dir), SETTINGS, flip=False)
     return IM.medians_table(spark, IM.learn_medians(tt.train, FEATURE_COLUMNS))
+
+
+# ---- training and the trained model ------------------------------------------
+
+
+def run_dir(spark: SparkSession, data_dir: str) -> str:
+    """Artifact folder of training runs over ``data_dir`` (model, reports, tables)."""
+    import hashlib
+    import os
+
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return work_dir(spark, "runs", key)
+
+
+def _train_test(spark: SparkSession, data_dir: str, flip: bool = True):
+    return C.build_train_test(_events(spark, data_dir), SETTINGS, flip=flip)
+
+
+def train_churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training entry point: build and store train/test, compare the three
+    candidates, refit the winner, store every artifact, return test scores."""
+    out = run_dir(spark, data_dir)
+    tt = _train_test(spark, data_dir)
+    train = write_table(tt.train, f"{out}/processed_train")
+    test = write_table(tt.test, f"{out}/processed_test")
+    run = TRN.train_churn_model(train, test, out, tt.labels_source, seed=SETTINGS.seed)
+    return run.predictions
+
+
+def _trained(spark: SparkSession, data_dir: str):
+    """The model stored by the training entry point, training it if absent."""
+    out = run_dir(spark, data_dir)
+    if not path_exists(spark, f"{out}/model/meta"):
+        train_churn_model_job(spark, data_dir)
+    return MD.load_model(f"{out}/model"), spark.read.parquet(f"{out}/processed_test"), out
+
+
+def batch_score_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stored enriched test table with the stored model and write it."""
+    model, test, out = _trained(spark, data_dir)
+    scored = SC.batch_score(model, test, align=False)
+    return write_table(scored, f"{out}/scored_users")
+
+
+def score_single_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of one test user (the smallest user_id), aligned."""
+    model, test, _ = _trained(spark, data_dir)
+    user_id = test.agg(F.min("user_id")).first()[0]
+    return SC.score_one_user(model, test, user_id)
+
+
+def refit_winner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of the winner refitted on all training rows."""
+    model, test, _ = _trained(spark, data_dir)
+    return MD.score(model, test, keep=["user_id", "churn"]).select(
+        "user_id", "churn_proba", F.col("churn").alias("churn_true")
+    )
+
+
+def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores before saving and after reloading the stored model."""
+    model, test, out = _trained(spark, data_dir)
+    return SC.save_reload_scores(model, test, f"{out}/model_copy")
+
+
+def compare_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout comparison of the three candidates, written as the report."""
+    tt = _train_test(spark, data_dir)
+    train = materialize(tt.train, "train_rows")
+    comparison = TRN.compare_candidates(train, seed=SETTINGS.seed)
+    return write_table(comparison.report, f"{run_dir(spark, data_dir)}/candidate_report_compare")
+
+
+def _fit_and_score(spark: SparkSession, data_dir: str, candidate) -> DataFrame:
+    tt = _train_test(spark, data_dir)
+    train = materialize(tt.train, "train_rows")
+    model = MD.fit_candidate(train, candidate, FEATURE_COLUMNS)
+    return MD.score(model, tt.test, keep=["user_id", "churn"]).select(
+        "user_id", "churn_proba", F.col("churn").alias("churn_true")
+    )
+
+
+def fit_boosted_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_and_score(spark, data_dir, MD.xgboost_preset())
+
+
+def fit_boosted_min_leaf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_and_score(spark, data_dir, MD.lightgbm_preset())
+
+
+def fit_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge logistic coefficients on the train rows with their pre-noise labels."""
+    tt = _train_test(spark, data_dir, flip=False)
+    train = materialize(tt.train, "train_rows_clean")
+    model = MD.fit_candidate(train, MD.logreg_preset(), FEATURE_COLUMNS)
+    return spark.createDataFrame(MD.logistic_coefficients(model), "feature string, coefficient double")
+
+
+def explain_fitted_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global and one-user attributions of the trained model on the training users."""
+    model, _test, out = _trained(spark, data_dir)
+    train = spark.read.parquet(f"{out}/processed_train")
+    user_id = train.agg(F.min("user_id")).first()[0]
+    return SC.explain_model(model, train, user_id, f"{out}/model")
+
+
+def train_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC and PR curves of the trained model on a 20,000-user training sample."""
+    model, _test, out = _trained(spark, data_dir)
+    train = spark.read.parquet(f"{out}/processed_train")
+    sample = sample_users(train, 20000, SETTINGS.seed)
+    scored = materialize(
+        MD.score(model, sample, keep=["user_id", "churn"]).withColumnRenamed("churn", "churn_true"), "curve_scores"
+    )
+    roc = M.roc_curve(scored).select(
+        F.lit("roc").alias("curve"), "point", "threshold", F.col("fpr").alias("x"), F.col("tpr").alias("y")
+    )
+    pr = M.pr_curve(scored).select(
+        F.lit("pr").alias("curve"), "point", "threshold", F.col("recall").alias("x"), F.col("precision").alias("y")
+    )
+    return roc.unionByName(pr)
