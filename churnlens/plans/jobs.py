@@ -33,6 +33,8 @@ from churnlens.operators.periods import period_end_micros, period_ends
 from churnlens.operators.sampling import flip_labels, sample_users, stratified_split
 from churnlens.plans import cohorts as C
 from churnlens.session import path_exists, work_dir
+from churnlens.streaming import features as ST_F
+from churnlens.streaming import labels as ST_L
 from churnlens.sources.events import load_period_events, period_rows, read_events
 from churnlens.sources.sinks import materialize, write_table
 from churnlens.sources.tables import (
@@ -532,3 +534,27 @@ def train_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("pr").alias("curve"), "point", "threshold", F.col("recall").alias("x"), F.col("precision").alias("y")
     )
     return roc.unionByName(pr)
+
+
+# ---- streaming --------------------------------------------------------------
+
+
+def stream_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History roll-up maintained by a restartable stream over the event table."""
+    state = f"{run_dir(spark, data_dir)}/stream_user_features"
+    return ST_F.stream_user_features(
+        spark, table_path(data_dir, "shop_events"), SETTINGS.periods.history, state, SETTINGS.inactive_days
+    )
+
+
+def stream_session_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History session table maintained by a restartable stream."""
+    state = f"{run_dir(spark, data_dir)}/stream_session_durations"
+    return ST_F.stream_session_durations(spark, table_path(data_dir, "shop_events"), SETTINGS.periods.history, state)
+
+
+def stream_churn_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History cohort labelled as next-month events stream in."""
+    state = f"{run_dir(spark, data_dir)}/stream_churn_labels"
+    cohort = C.churn_cohort_snapshot(_events(spark, data_dir), SETTINGS)
+    return ST_L.stream_churn_labels(cohort, spark, table_path(data_dir, "shop_events"), SETTINGS.periods.next, state)
