@@ -187,3 +187,36 @@ def exact_quantiles(
         frac = pos - r0
         out[c] = (v0 + (v1 - v0) * frac if frac > 0 else v0, n)
     return out
+
+
+def grouped_quantiles(
+    df: DataFrame, group_col: str, groups: list, columns: list[str], q: float, accuracy: int = DEFAULT_ACCURACY
+) -> dict[object, dict[str, tuple[float | None, int]]]:
+    """Exact ``q`` quantile of each column within each group, in one set of passes."""
+    series = {}
+    names = {}
+    for gi, g in enumerate(groups):
+        for c in columns:
+            name = f"{gi}:{c}"
+            names[name] = (g, c)
+            series[name] = F.when(F.col(group_col).eqNullSafe(F.lit(g)), F.col(c).cast("double"))
+
+    def ranks_for(_name: str, n: int) -> list[int]:
+        pos = q * (n - 1)
+        r0 = int(math.floor(pos))
+        return [r0, min(r0 + 1, n - 1)]
+
+    counts, values = order_statistics(df, series, {n: q for n in series}, ranks_for, accuracy)
+    out: dict[object, dict[str, tuple[float | None, int]]] = {g: {} for g in groups}
+    for name, (g, c) in names.items():
+        n = counts[name]
+        if n == 0:
+            out[g][c] = (None, 0)
+            continue
+        pos = q * (n - 1)
+        r0 = int(math.floor(pos))
+        r1 = min(r0 + 1, n - 1)
+        v0, v1 = float(values[name][r0]), float(values[name][r1])
+        frac = pos - r0
+        out[g][c] = (v0 + (v1 - v0) * frac if frac > 0 else v0, n)
+    return out

@@ -143,22 +143,29 @@ def user_features(
     end_micros: int | None = None,
     inactive_days: int | None = 30,
     has_sessions: bool = True,
+    by: str | None = None,
+    ends: dict | None = None,
 ) -> DataFrame:
-    """The ten-feature user table of one period.
-
-    ``valid_events`` are cleaned events of the period. ``end_micros`` is the
-    as-of instant; by default the latest valid time of the period. A recency
-    of exactly 0 becomes ``inactive_days + 1`` (pass None to keep 0). When
-    the source had no session column at all, session time and active days
-    are 0, as the original exports' tooling produced.
+    """The ten-feature user table of one period, or of several at once.
+
+    ``valid_events`` are cleaned events. ``end_micros`` is the as-of
+    instant; by default the latest valid time of the period. With ``by``
+    (a period column), users are rolled up per (period, user) in the same
+    single pass and ``ends`` maps each period to its as-of instant, so
+    several periods cost one scan instead of one each. A recency of exactly
+    0 becomes ``inactive_days + 1`` (pass None to keep 0). When the source
+    had no session column at all, session time and active days are 0, as the
+    original exports' tooling produced.
     """
-    if end_micros is None:
-        end_micros = period_end_micros(valid_events)
-    if end_micros is None:
-        end_micros = 0
-    end = instant_literal(end_micros)
-    per_user = _per_user(
-        valid_events,
+    keys = ["user_id"] if by is None else [by, "user_id"]
+    if by is None:
+        if end_micros is None:
+            end_micros = period_end_micros(valid_events)
+        end = instant_literal(0 if end_micros is None else end_micros)
+    else:
+        pairs = [x for k, v in sorted((ends or {}).items()) for x in (F.lit(k), F.lit(int(v)))]
+        end = F.timestamp_micros(F.create_map(*pairs)[F.col(by)]) if pairs else F.lit(None).cast("timestamp")
+    per_user = valid_events.groupBy(*keys).agg(
         clicks_agg(),
         purchases_agg(),
         active_days_agg(),
@@ -170,8 +177,8 @@ def user_features(
         distinct_or_null("brand", "n_unique_brands"),
     )
     if has_sessions:
-        owned = owned_session_time(session_table(valid_events))
-        per_user = per_user.join(owned, "user_id", "left")
+        owned = owned_session_time(session_table(valid_events, by), by)
+        per_user = per_user.join(owned, keys, "left")
         session_time = F.coalesce(F.col("avg_session_time"), F.lit(0.0))
         days_active = F.col("active_days")
     else:
@@ -181,7 +188,7 @@ def user_features(
     if inactive_days is not None:
         recency = F.when(recency == 0, F.lit(float(inactive_days + 1))).otherwise(recency)
     return per_user.select(
-        "user_id",
+        *keys,
         "clicks",
         "purchases",
         session_time.alias("avg_session_time"),

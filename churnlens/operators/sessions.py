@@ -19,9 +19,11 @@ def _with_session(valid_events: DataFrame) -> DataFrame:
     return valid_events.filter(F.col("user_session").isNotNull())
 
 
-def session_table(valid_events: DataFrame) -> DataFrame:
-    """One row per session: start, end, minutes, event count and owner."""
-    agg = _with_session(valid_events).groupBy("user_session").agg(
+def session_table(valid_events: DataFrame, by: str | None = None) -> DataFrame:
+    """One row per session (per period when ``by`` names a period column):
+    start, end, minutes, event count and owner."""
+    keys = ["user_session"] if by is None else [by, "user_session"]
+    agg = _with_session(valid_events).groupBy(*keys).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("n_events"),
@@ -64,8 +66,7 @@ def shared_sessions(valid_events: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_users") >= 2).select("user_session", "n_users", "n_events", "owner_user_id")
 
 
-def owned_session_time(sessions: DataFrame) -> DataFrame:
+def owned_session_time(sessions: DataFrame, by: str | None = None) -> DataFrame:
     """user_id, avg_session_time: mean minutes over the sessions a user owns."""
-    return sessions.groupBy(F.col("owner_user_id").alias("user_id")).agg(
-        F.avg("session_minutes").alias("avg_session_time")
-    )
+    keys = [F.col("owner_user_id").alias("user_id")] if by is None else [F.col(by), F.col("owner_user_id").alias("user_id")]
+    return sessions.groupBy(*keys).agg(F.avg("session_minutes").alias("avg_session_time"))

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from churnlens.config import ALL_MONTH_FILES, Settings
 from churnlens.functions.timeparse import days_between
 from churnlens.operators.cleaning import clean_events
-from churnlens.operators.enrich import enrich_features, recency_bin
+from churnlens.config import CLIPPED_COLUMNS
+from churnlens.operators.enrich import derive_features, enrich_features, recency_bin
+from churnlens.operators.order_stats import grouped_quantiles
+from churnlens.operators.periods import period_ends, period_label
 from churnlens.operators.labels import active_cohort, label_by_absence
 from churnlens.operators.rollup import user_features
 from churnlens.operators.sampling import flip_labels
@@ -67,16 +70,67 @@ class TrainTest:
     labels_source: str
 
 
+def labelled_cohorts(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Train and test cohorts with absence labels, built in one pass.
+
+    Rows of the history and test files are rolled up together, grouped by
+    (period, user), each period ending at its own latest valid time; the
+    label join checks (period, user) against the next and future files.
+    Returns the ten features, ``churn`` and ``period`` ('train' or 'test').
+    """
+    p = settings.periods
+    own = {"train": list(p.history), "test": list(p.test)}
+    later = {"train": list(p.next), "test": list(p.future)}
+    valid = clean_events(period_rows(events, [*own["train"], *own["test"]]))
+    ends = {r["period"]: r["m"] for r in period_ends(valid, own).select(
+        "period", F.unix_micros("period_end").alias("m")).collect()}
+    labelled_valid = valid.withColumn("period", period_label(own))
+    users = user_features(
+        labelled_valid,
+        inactive_days=settings.inactive_days,
+        has_sessions="user_session" in events.columns,
+        by="period",
+        ends=ends,
+    )
+    cohort = active_cohort(users, settings.cohort_window_days)
+    seen = (
+        period_rows(events, [*later["train"], *later["test"]])
+        .select(period_label(later).alias("period"), "user_id")
+        .distinct()
+        .withColumn("_returned", F.lit(1))
+    )
+    return cohort.join(seen, ["period", "user_id"], "left").withColumn(
+        "churn", F.when(F.col("_returned").isNull(), 1).otherwise(0).cast("int")
+    ).drop("_returned")
+
+
+@dataclass
+class TrainTest:
+    train: DataFrame
+    test: DataFrame
+    train_caps: dict
+    test_caps: dict
+    labels_source: str
+
+
 def build_train_test(events: DataFrame, settings: Settings = Settings(), flip: bool = True) -> TrainTest:
     """Out-of-time train and test tables, each enriched with its own caps.
 
     Train: history cohort, absence label from the next month, label noise.
     Test: test-month cohort labelled by absence from the future month.
+    Both cohorts come from one roll-up pass and are stored once; the caps
+    of both tables come from one set of exact-quantile passes.
     """
-    train_cohort = materialize(churn_cohort_snapshot(events, settings), "train_cohort")
-    test_cohort = materialize(test_cohort_snapshot(events, settings), "test_cohort")
-    train, train_caps = enrich_features(train_cohort, settings.clip_quantile)
-    test, test_caps = enrich_features(test_cohort, settings.clip_quantile)
+    cohorts = materialize(labelled_cohorts(events, settings), "train_test_cohorts")
+    derived = derive_features(cohorts)
+    present = [c for c in CLIPPED_COLUMNS if c in derived.columns]
+    caps = grouped_quantiles(derived, "period", ["train", "test"], present, settings.clip_quantile)
+    train_caps = {c: v for c, (v, _n) in caps["train"].items()}
+    test_caps = {c: v for c, (v, _n) in caps["test"].items()}
+    train_rows = cohorts.filter(F.col("period") == "train").drop("period")
+    test_rows = cohorts.filter(F.col("period") == "test").drop("period")
+    train, _ = enrich_features(train_rows, settings.clip_quantile, caps=train_caps)
+    test, _ = enrich_features(test_rows, settings.clip_quantile, caps=test_caps)
     if flip:
         train = flip_labels(train, settings.label_noise_pct, settings.seed).drop("flipped")
     return TrainTest(train, test, train_caps, test_caps, "future")
