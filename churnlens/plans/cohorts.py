@@ -196,3 +196,51 @@ def segment_churn_profile(cohort: DataFrame) -> DataFrame:
     return out.withColumn("churn_rate", F.col("churners") / F.col("n_users").cast("double")).select(
         "days_bin", "is_buyer", "n_users", "churners", "churn_rate", "mean_clicks", "mean_total_spend"
     )
+
+
+def retention_matrix(events: DataFrame, months: Sequence[str] = ALL_MONTH_FILES) -> DataFrame:
+    """Share of each month's active users who are active again k months later.
+
+    A user is active in a month file when it has a valid row there. Each
+    user's activity is folded into one bit mask over the months (a per-user
+    aggregation), masks are counted (at most 2**months distinct values), and
+    the matrix is read off that small table, so no per-user pairs are formed.
+    Columns: cohort_file, months_later, cohort_users, retained_users,
+    retention_rate.
+    """
+    months = list(months)
+    index = F.create_map(*[x for i, m in enumerate(months) for x in (F.lit(m), F.lit(i))])
+    valid = clean_events(period_rows(events, months))
+    masks = (
+        valid.select("user_id", index[F.col("source_file")].alias("idx"))
+        .select("user_id", F.expr("shiftleft(1L, idx)").alias("bit"))
+        .groupBy("user_id")
+        .agg(F.bit_or("bit").alias("mask"))
+        .groupBy("mask")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    cells = F.array(
+        *[
+            F.struct(F.lit(months[i]).alias("cohort_file"), F.lit(i).alias("m"), F.lit(k).alias("months_later"))
+            for i in range(len(months))
+            for k in range(1, len(months) - i)
+        ]
+    )
+    # Each of the (at most 2 ** months) mask rows is expanded into the
+    # months * (months - 1) / 2 cells of the matrix.
+    expanded = masks.select("mask", "users", F.explode(cells).alias("c")).select("mask", "users", "c.*")
+    active = F.col("mask").bitwiseAND(F.expr("shiftleft(1L, m)")) != 0
+    kept = F.col("mask").bitwiseAND(F.expr("shiftleft(1L, m + months_later)")) != 0
+    out = expanded.groupBy("cohort_file", "m", "months_later").agg(
+        F.sum(F.when(active, F.col("users")).otherwise(0)).alias("cohort_users"),
+        F.sum(F.when(active & kept, F.col("users")).otherwise(0)).alias("retained_users"),
+    )
+    return out.select(
+        "cohort_file",
+        "months_later",
+        F.col("cohort_users").cast("bigint").alias("cohort_users"),
+        F.col("retained_users").cast("bigint").alias("retained_users"),
+        F.when(F.col("cohort_users") > 0, F.col("retained_users") / F.col("cohort_users").cast("double")).alias(
+            "retention_rate"
+        ),
+    )

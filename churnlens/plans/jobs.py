@@ -558,3 +558,8 @@ def stream_churn_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state = f"{run_dir(spark, data_dir)}/stream_churn_labels"
     cohort = C.churn_cohort_snapshot(_events(spark, data_dir), SETTINGS)
     return ST_L.stream_churn_labels(cohort, spark, table_path(data_dir, "shop_events"), SETTINGS.periods.next, state)
+
+
+def cohort_retention_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's active users active again 1..5 months later."""
+    return C.retention_matrix(_events(spark, data_dir))
