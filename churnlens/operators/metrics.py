@@ -285,3 +285,49 @@ def top_at_risk(scored: DataFrame, n: int = 200, score: str = "churn_proba", key
     w = Window.orderBy(F.col(score).desc(), F.col(key).asc())
     # The window runs over at most n rows (the top-n result).
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key, score, *keep)
+
+
+def lift_by_bins(
+    scored: DataFrame, bins: int = 10, score: str = "churn_proba", label: str = "churn_true"
+) -> DataFrame:
+    """bin (1 = highest scores), n_users, churners, churn_rate, lift,
+    min_score, max_score over score bins of near-equal size.
+
+    Bin edges are exact order statistics of the scores (at ranks
+    n*i/bins); rows equal to an edge fall in the higher bin, so tied scores
+    always share a bin. ``lift`` is the bin's churn rate over the overall rate.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    from churnlens.operators.order_stats import order_statistics
+
+    series = {"s": F.col(score).cast("double")}
+
+    def ranks_for(_name, n):
+        return sorted({min(n - 1, (n * i) // bins) for i in range(1, bins)}) if n > 0 else []
+
+    counts, values = order_statistics(scored, series, {"s": 0.5}, ranks_for)
+    cuts = sorted(set(float(v) for v in values.get("s", {}).values()))
+    splits = [-math.inf, *cuts, math.inf]
+    binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(
+        scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"))
+    )
+    n_bins = len(splits) - 1
+    per = binned.groupBy("_b").agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.count_if(F.col("_y") == 1).alias("churners"),
+        F.min("_s").alias("min_score"),
+        F.max("_s").alias("max_score"),
+    )
+    totals = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("p")).first()
+    overall = (totals["p"] / totals["n"]) if totals["n"] else None
+    rate = F.col("churners") / F.col("n_users").cast("double")
+    return per.select(
+        (F.lit(n_bins) - F.col("_b")).cast("int").alias("bin"),
+        "n_users",
+        "churners",
+        rate.alias("churn_rate"),
+        (rate / F.lit(overall) if overall else F.lit(None).cast("double")).alias("lift"),
+        "min_score",
+        "max_score",
+    )

@@ -563,3 +563,8 @@ def stream_churn_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's active users active again 1..5 months later."""
     return C.retention_matrix(_events(spark, data_dir))
+
+
+def churn_lift_by_decile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift of the stored test scores per score decile."""
+    return M.lift_by_bins(_predictions(spark, data_dir), 10)
