@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.config import FEATURE_COLUMNS, Settings
+from churnlens.config import CLIPPED_COLUMNS, FEATURE_COLUMNS, Settings
 from churnlens.operators import align as AL
 from churnlens.operators import impute as IM
 from churnlens.operators import labels as L
@@ -28,8 +28,8 @@ from churnlens.plans import training as TRN
 from churnlens.operators import rollup as R
 from churnlens.operators import sessions as S
 from churnlens.operators.cleaning import clean_events, quarantine_bad_events
-from churnlens.operators.enrich import caps_table, clip_caps, derive_features, enrich_features, apply_caps
-from churnlens.operators.periods import period_end_micros, period_ends
+from churnlens.operators.enrich import apply_caps, approx_caps, caps_table, clip_caps, derive_features, enrich_features
+from churnlens.operators.periods import period_ends
 from churnlens.operators.sampling import flip_labels, sample_users, stratified_split
 from churnlens.plans import cohorts as C
 from churnlens.session import path_exists, work_dir
@@ -230,16 +230,12 @@ def clip_caps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_caps_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate caps from mergeable quantile sketches, exact counts."""
-    from churnlens.operators.enrich import approx_caps
-
     derived = derive_features(history_user_table(spark, data_dir))
     return approx_caps(derived, SETTINGS.clip_quantile)
 
 
 def clip_upper_quantile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test users' heavy-tailed columns capped with the training cohort's caps."""
-    from churnlens.config import CLIPPED_COLUMNS
-
     events = _events(spark, data_dir)
     train = derive_features(stored_cohort(spark, data_dir))
     test = derive_features(C.test_cohort_snapshot(events, SETTINGS))

@@ -1,7 +1,6 @@
 """Exact counts of label noise, stratified splits and samples, independent of partitioning."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnlens.operators.order_stats import exact_quantiles
 from churnlens.operators.sampling import flip_labels, sample_users, split_quotas, stratified_split
