@@ -415,12 +415,36 @@ def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dir(spark: SparkSession, data_dir: str) -> str:
-    """Artifact folder of training runs over ``data_dir`` (model, reports, tables)."""
+    """Artifact folder of training runs over ``data_dir`` (model, reports, tables).
+
+    The folder is keyed by the event table's path, size and modification
+    time, so artifacts of changed data are never reused.
+    """
     import hashlib
-    import os
 
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, "runs", key)
+    path = table_path(data_dir, "shop_events")
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(jpath)
+    stamp = f"{fs.makeQualified(jpath).toString()}|{status.getLen()}|{status.getModificationTime()}"
+    return work_dir(spark, "runs", hashlib.sha1(stamp.encode()).hexdigest()[:16])
+
+
+def _cached_fit(spark: SparkSession, data_dir: str):
+    """A fit function that stores each fitted candidate under the run folder
+    and reuses it when the same candidate was fitted on the same rows."""
+    root = f"{run_dir(spark, data_dir)}/fits"
+
+    def fit(rows: DataFrame, candidate, features, tag: str):
+        path = f"{root}/{candidate.name}_{tag}"
+        if path_exists(spark, f"{path}/meta"):
+            return MD.load_model(path)
+        model = MD.fit_candidate(rows, candidate, features)
+        MD.save_model(model, path)
+        return model
+
+    return fit
 
 
 def _train_test(spark: SparkSession, data_dir: str, flip: bool = True):
@@ -434,7 +458,7 @@ def train_churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tt = _train_test(spark, data_dir)
     train = write_table(tt.train, f"{out}/processed_train")
     test = write_table(tt.test, f"{out}/processed_test")
-    run = TRN.train_churn_model(train, test, out, tt.labels_source, seed=SETTINGS.seed)
+    run = TRN.train_churn_model(train, test, out, tt.labels_source, seed=SETTINGS.seed, fit=_cached_fit(spark, data_dir))
     return run.predictions
 
 
@@ -478,14 +502,14 @@ def compare_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout comparison of the three candidates, written as the report."""
     tt = _train_test(spark, data_dir)
     train = materialize(tt.train, "train_rows")
-    comparison = TRN.compare_candidates(train, seed=SETTINGS.seed)
+    comparison = TRN.compare_candidates(train, seed=SETTINGS.seed, fit=_cached_fit(spark, data_dir))
     return write_table(comparison.report, f"{run_dir(spark, data_dir)}/candidate_report_compare")
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, candidate) -> DataFrame:
     tt = _train_test(spark, data_dir)
     train = materialize(tt.train, "train_rows")
-    model = MD.fit_candidate(train, candidate, FEATURE_COLUMNS)
+    model = _cached_fit(spark, data_dir)(train, candidate, FEATURE_COLUMNS, "all")
     return MD.score(model, tt.test, keep=["user_id", "churn"]).select(
         "user_id", "churn_proba", F.col("churn").alias("churn_true")
     )
