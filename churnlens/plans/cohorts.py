@@ -19,7 +19,7 @@ from churnlens.operators.cleaning import clean_events
 from churnlens.config import CLIPPED_COLUMNS
 from churnlens.operators.enrich import derive_features, enrich_features, recency_bin
 from churnlens.operators.order_stats import grouped_quantiles
-from churnlens.operators.periods import period_ends, period_label
+from churnlens.operators.periods import period_label
 from churnlens.operators.labels import active_cohort, label_by_absence
 from churnlens.operators.rollup import user_features
 from churnlens.operators.sampling import flip_labels
@@ -82,15 +82,12 @@ def labelled_cohorts(events: DataFrame, settings: Settings = Settings()) -> Data
     own = {"train": list(p.history), "test": list(p.test)}
     later = {"train": list(p.next), "test": list(p.future)}
     valid = clean_events(period_rows(events, [*own["train"], *own["test"]]))
-    ends = {r["period"]: r["m"] for r in period_ends(valid, own).select(
-        "period", F.unix_micros("period_end").alias("m")).collect()}
     labelled_valid = valid.withColumn("period", period_label(own))
     users = user_features(
         labelled_valid,
         inactive_days=settings.inactive_days,
         has_sessions="user_session" in events.columns,
         by="period",
-        ends=ends,
     )
     cohort = active_cohort(users, settings.cohort_window_days)
     seen = (
