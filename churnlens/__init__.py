@@ -6,4 +6,4 @@ exact evaluation metrics, scores and per-user explanations. Every step is
 a DataFrame-to-DataFrame function that runs as ordinary Spark jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

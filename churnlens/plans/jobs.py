@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import churnlens
+
 from churnlens.config import CLIPPED_COLUMNS, FEATURE_COLUMNS, Settings
 from churnlens.operators import align as AL
 from churnlens.operators import impute as IM
@@ -418,7 +420,8 @@ def run_dir(spark: SparkSession, data_dir: str) -> str:
     """Artifact folder of training runs over ``data_dir`` (model, reports, tables).
 
     The folder is keyed by the event table's path, size and modification
-    time, so artifacts of changed data are never reused.
+    time, the library version and the settings, so artifacts of changed
+    data or code are never reused.
     """
     import hashlib
 
@@ -427,7 +430,10 @@ def run_dir(spark: SparkSession, data_dir: str) -> str:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     status = fs.getFileStatus(jpath)
-    stamp = f"{fs.makeQualified(jpath).toString()}|{status.getLen()}|{status.getModificationTime()}"
+    stamp = (
+        f"{fs.makeQualified(jpath).toString()}|{status.getLen()}|{status.getModificationTime()}"
+        f"|{churnlens.__version__}|{SETTINGS!r}"
+    )
     return work_dir(spark, "runs", hashlib.sha1(stamp.encode()).hexdigest()[:16])
 
 
