@@ -13,23 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.config import CLIPPED_COLUMNS, FEATURE_COLUMNS
-from churnlens.functions.arith import ratio
+from churnlens.functions import features as FX
+from churnlens.functions.features import recency_bin
 from churnlens.operators.order_stats import exact_quantiles
 
-# Right-closed recency bins: (-1, 7] recent, (7, 30] medium, (30, 999999] long.
-RECENCY_BINS = (("recent", -1.0, 7.0), ("medium", 7.0, 30.0), ("long", 30.0, 999999.0))
-HIGH_VALUE_CUTOFF = 50.0
-
-
-def recency_bin(days: Column) -> Column:
-    """'recent', 'medium', 'long' or NULL outside every bin."""
-    expr = None
-    for name, lo, hi in RECENCY_BINS:
-        cond = (days > F.lit(lo)) & (days <= F.lit(hi))
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
-
-
 def _num(users: DataFrame, name: str) -> Column:
     """A base column, or 0 when the table lacks it."""
     return F.col(name) if name in users.columns else F.lit(0)
@@ -49,15 +36,15 @@ def derive_features(users: DataFrame) -> DataFrame:
         binned = F.lit("recent")
     return users.select(
         "*",
-        F.when(purchases > 0, 1).otherwise(0).cast("int").alias("is_buyer"),
-        F.when(order_value > F.lit(HIGH_VALUE_CUTOFF), 1).otherwise(0).cast("int").alias("high_value_user"),
-        ratio(purchases, clicks + 1).alias("conversion_rate"),
-        (clicks * session).cast("double").alias("engagement"),
-        ratio(clicks, session + 1).alias("clicks_per_time"),
-        ratio(order_value, session + 1).alias("order_value_per_time"),
-        ratio(spend, days + 1).alias("spend_per_day"),
-        ratio(purchases, days + 1).alias("purchases_per_day"),
-        *[binned.eqNullSafe(name).cast("int").alias(f"days_bin_{name}") for name, _, _ in RECENCY_BINS],
+        FX.is_buyer(purchases).alias("is_buyer"),
+        FX.high_value_user(order_value).alias("high_value_user"),
+        FX.conversion_rate(purchases, clicks).alias("conversion_rate"),
+        FX.engagement(clicks, session).alias("engagement"),
+        FX.clicks_per_time(clicks, session).alias("clicks_per_time"),
+        FX.order_value_per_time(order_value, session).alias("order_value_per_time"),
+        FX.spend_per_day(spend, days).alias("spend_per_day"),
+        FX.purchases_per_day(purchases, days).alias("purchases_per_day"),
+        *FX.one_hot_recency(binned),
     )
 
 

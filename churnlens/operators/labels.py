@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.functions.features import label_rule
+
 INACTIVITY_SOURCE = "synthetic_inactive_days>{threshold}"
 
 
@@ -47,10 +49,10 @@ def _fmt(x: float) -> str:
 def label_by_rule(users: DataFrame) -> DataFrame:
     """Append a rule label: (no purchases and recency > 30) or
     (clicks < 5 and session time < 2), comparisons strict."""
-    rule = ((F.col("purchases") == 0) & (F.col("days_since_last_visit") > 30)) | (
-        (F.col("clicks") < 5) & (F.col("avg_session_time") < 2)
+    return users.withColumn(
+        "churn",
+        label_rule(F.col("purchases"), F.col("days_since_last_visit"), F.col("clicks"), F.col("avg_session_time")),
     )
-    return users.withColumn("churn", F.coalesce(rule, F.lit(False)).cast("int"))
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:

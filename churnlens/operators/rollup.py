@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.functions.features import recency_sentinel
 from churnlens.functions.timeparse import days_between, utc_day
 from churnlens.operators.periods import instant_literal
 from churnlens.operators.sessions import owned_session_time, session_table
@@ -201,9 +202,7 @@ def user_features(
     else:
         session_time = F.lit(0.0)
         days_active = F.lit(0).cast("bigint")
-    recency = days_between(end, F.col("_last"))
-    if inactive_days is not None:
-        recency = F.when(recency == 0, F.lit(float(inactive_days + 1))).otherwise(recency)
+    recency = recency_sentinel(days_between(end, F.col("_last")), inactive_days)
     return per_user.select(
         *keys,
         "clicks",
@@ -217,3 +216,23 @@ def user_features(
         "n_unique_categories",
         "n_unique_brands",
     )
+
+
+# Counts and measures that default to 0 for a user without such events; the
+# two distinct counts stay NULL, meaning "none seen".
+ZERO_DEFAULTS = ("clicks", "purchases", "avg_session_time", "active_days", "avg_order_value", "total_spend")
+
+
+def fill_feature_defaults(users: DataFrame) -> DataFrame:
+    """NULL counts and measures become 0; distinct counts keep their NULLs."""
+    return users.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast(users.schema[c].dataType).alias(c) if c in ZERO_DEFAULTS else F.col(c)
+          for c in users.columns]
+    )
+
+
+def apply_recency_sentinel(users: DataFrame, inactive_days: int | None = 30) -> DataFrame:
+    """Table form of the recency rule: exactly 0 days becomes inactive_days + 1."""
+    return users.withColumn(
+        "days_since_last_visit", recency_sentinel(F.col("days_since_last_visit"), inactive_days)
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.config import ALL_MONTH_FILES, Settings
+from churnlens.functions.features import recency_sentinel
 from churnlens.functions.timeparse import days_between
 from churnlens.operators.cleaning import clean_events
 from churnlens.config import CLIPPED_COLUMNS
@@ -150,9 +151,7 @@ def monthly_churn_rates(events: DataFrame, months: Sequence[str] = ALL_MONTH_FIL
     last = valid.groupBy("source_file", "user_id").agg(F.max("event_time").alias("last_time"))
     ends = last.groupBy("source_file").agg(F.max("last_time").alias("end_time"))
     next_of = F.create_map(*[x for m, n in pairs for x in (F.lit(m), F.lit(n))])
-    recency = days_between(F.col("end_time"), F.col("last_time"))
-    if inactive_days is not None:
-        recency = F.when(recency == 0, F.lit(float(inactive_days + 1))).otherwise(recency)
+    recency = recency_sentinel(days_between(F.col("end_time"), F.col("last_time")), inactive_days)
     per_user = (
         last.join(F.broadcast(ends), "source_file")
         .withColumn("in_cohort", recency <= F.lit(float(window_days)))

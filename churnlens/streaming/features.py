@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.features import recency_sentinel
 from churnlens.functions.timeparse import days_between, minutes_between, parse_event_time, utc_day
 from churnlens.operators.rollup import is_purchase
 from churnlens.streaming.common import batch_writer, latest_versions, read_event_stream, run_to_completion
@@ -119,9 +120,7 @@ def users_from_facts(facts: DataFrame, inactive_days: int | None = 30) -> DataFr
     owned = sessions_from_facts(facts).groupBy(F.col("owner_user_id").alias("user_id")).agg(
         F.avg("session_minutes").alias("avg_session_time")
     )
-    recency = days_between(F.lit(end), F.col("last_time"))
-    if inactive_days is not None:
-        recency = F.when(recency == 0, F.lit(float(inactive_days + 1))).otherwise(recency)
+    recency = recency_sentinel(days_between(F.lit(end), F.col("last_time")), inactive_days)
     return (
         users.join(pairs, "user_id", "left")
         .join(owned, "user_id", "left")
