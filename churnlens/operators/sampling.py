@@ -129,9 +129,15 @@ def stratified_split(
 def sample_users(df: DataFrame, n: int = 20000, seed: int = 42, key: str = "user_id") -> DataFrame:
     """Exactly min(n, rows) rows without replacement, the same for a seed.
 
-    A top-n by seeded hash: each partition keeps its n smallest and one task
-    merges them, so the work is bounded by n per partition.
+    The rows with the n smallest seeded hashes: their hash threshold is an
+    exact order statistic, then a filter keeps them where they are, so no
+    task or driver gathers n rows from every partition.
     """
     hcol = "_sample_h"
     hashed = df.withColumn(hcol, hash_key(F.col(key), seed, _SAMPLE_SALT))
-    return hashed.orderBy(hcol, key).limit(int(n)).drop(hcol)
+    total = hashed.count()
+    k = min(int(n), total)
+    if k == total:
+        return df
+    chosen = _choose_smallest(hashed, hcol, key, {"all": k}, None, k / max(total, 1))
+    return hashed.filter(chosen).drop(hcol)

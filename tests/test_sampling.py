@@ -75,3 +75,13 @@ def test_median_even_count(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], 0.5)["x"][0] == 2.5
     assert exact_quantiles(df, ["x"], 0.99)["x"][0] == pytest.approx(9.79)
+
+
+def test_sample_independent_of_partitioning(spark):
+    df = users(spark, 300, 60)
+    a = {r["user_id"] for r in sample_users(df.repartition(1), 40, 42).collect()}
+    b = {r["user_id"] for r in sample_users(df.repartition(6), 40, 42).collect()}
+    assert a == b and len(a) == 40
+    rows = sample_users(df, 40, 42)
+    assert rows.columns == df.columns
+    assert rows.exceptAll(df).count() == 0
