@@ -93,3 +93,16 @@ def test_load_period_rejects_missing_file(spark, events):
     assert load_period_events(tagged, ["2020-Jan.csv"]).count() == len(ROWS)
     with pytest.raises(FileNotFoundError):
         load_period_events(tagged, ["2020-Jan.csv", "2020-Feb.csv"])
+
+
+def test_default_filling_and_recency_rule(spark):
+    from churnlens.operators.rollup import apply_recency_sentinel, fill_feature_defaults
+
+    df = spark.createDataFrame(
+        [(1, None, None, 0.0, None), (2, 3, 1.5, 4.0, 2)],
+        "user_id long, clicks long, avg_session_time double, days_since_last_visit double, n_unique_brands long",
+    )
+    filled = {r["user_id"]: r for r in fill_feature_defaults(df).collect()}
+    assert filled[1]["clicks"] == 0 and filled[1]["avg_session_time"] == 0.0 and filled[1]["n_unique_brands"] is None
+    rec = {r["user_id"]: r["days_since_last_visit"] for r in apply_recency_sentinel(df, 30).collect()}
+    assert rec == {1: 31.0, 2: 4.0}
