@@ -16,6 +16,7 @@ import churnlens
 
 from churnlens.config import CLIPPED_COLUMNS, FEATURE_COLUMNS, Settings
 from churnlens.operators import align as AL
+from churnlens.operators import drift as DR
 from churnlens.operators import impute as IM
 from churnlens.operators import labels as L
 from churnlens.operators import linear as LIN
@@ -594,3 +595,10 @@ def cohort_retention_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame
 def churn_lift_by_decile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and lift of the stored test scores per score decile."""
     return M.lift_by_bins(_predictions(spark, data_dir), 10)
+
+
+def feature_drift_psi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of each model feature from the training table
+    (history cohort) to the test table (test-month cohort)."""
+    tt = _train_test(spark, data_dir, flip=False)
+    return DR.population_stability(tt.train, tt.test, FEATURE_COLUMNS, 10)
