@@ -165,8 +165,8 @@ def user_features(
     single pass and ``ends`` maps each period to its as-of instant, so
     several periods cost one scan instead of one each. A recency of exactly
     0 becomes ``inactive_days + 1`` (pass None to keep 0). When the source
-    had no session column at all, session time and active days are 0, as the
-    original exports' tooling produced.
+    had no session column at all, session time and active days are 0, so
+    models trained on such exports see the values they were trained with.
     """
     keys = ["user_id"] if by is None else [by, "user_id"]
     per_user = valid_events.groupBy(*keys).agg(
