@@ -444,7 +444,10 @@ def _cached_fit(spark: SparkSession, data_dir: str):
     root = f"{run_dir(spark, data_dir)}/fits"
 
     def fit(rows: DataFrame, candidate, features, tag: str):
-        path = f"{root}/{candidate.name}_{tag}"
+        import hashlib
+
+        params = hashlib.sha1(repr((sorted(candidate.params.items()), candidate.weighted, list(features))).encode())
+        path = f"{root}/{candidate.name}_{tag}_{params.hexdigest()[:12]}"
         if path_exists(spark, f"{path}/meta"):
             return MD.load_model(path)
         model = MD.fit_candidate(rows, candidate, features)
