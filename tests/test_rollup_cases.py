@@ -9,6 +9,7 @@ from churnlens.operators.labels import active_cohort, label_by_absence, label_by
 from churnlens.operators.rollup import user_features
 from churnlens.sources.events import load_period_events, require_event_columns
 
+# Made-up events for the test, including an unparseable time ("junk").
 ROWS = [
     ("2020-01-01 00:00:00 UTC", "view", 1, "s1", 10.0, "a", "x"),
     ("2020-01-01 00:10:00 UTC", "purchase", 1, "s1", 40.0, "a", "y"),

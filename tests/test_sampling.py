@@ -57,7 +57,7 @@ def test_exact_quantiles_against_sorting(spark):
     import random
 
     rnd = random.Random(3)
-    # Odd rows: repeated values, NULLs and a heavy tie.
+    # Made-up values for the test: repeated values, NULLs and a heavy tie.
     vals = [rnd.random() * 100 for _ in range(5000)] + [5.0] * 2000 + [None] * 50
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     clean = sorted(v for v in vals if v is not None)
