@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.features import recency_sentinel
 from churnlens.functions.timeparse import days_between, utc_day
-from churnlens.operators.periods import instant_literal
+from churnlens.operators.periods import instant_literal, period_end_micros
 from churnlens.operators.sessions import owned_session_time, session_table
-from churnlens.sources.sinks import materialize
 
 ROLLUP_COLUMNS = (
     "user_id",
@@ -113,31 +112,25 @@ def approx_unique_counts(valid_events: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def _stored_with_end(per_user: DataFrame, last_col: str, end_micros: int | None):
-    """The per-user table (stored when the end must be derived) and the end."""
-    if end_micros is not None:
-        return per_user, instant_literal(end_micros)
-    stored = materialize(per_user, "user_rollup")
-    m = stored.agg(F.max(F.unix_micros(last_col)).alias("m")).first()["m"]
-    return stored, instant_literal(0 if m is None else m)
+def _period_end(valid_events: DataFrame, end_micros: int | None):
+    """The given end, or the latest valid time as a literal (one small job)."""
+    if end_micros is None:
+        end_micros = period_end_micros(valid_events)
+    return instant_literal(0 if end_micros is None else end_micros)
 
 
 def recency_days(valid_events: DataFrame, end_micros: int | None = None) -> DataFrame:
     """user_id, last_event_time, days_since_last_visit (0 stays 0 here)."""
+    end = _period_end(valid_events, end_micros)
     last = _per_user(valid_events, F.max("event_time").alias("last_event_time"))
-    last, end = _stored_with_end(last, "last_event_time", end_micros)
     return last.withColumn("days_since_last_visit", days_between(end, F.col("last_event_time")))
 
 
 def account_age_days(valid_events: DataFrame, end_micros: int | None = None) -> DataFrame:
     """user_id, first_event_time, account_age_days."""
-    both = _per_user(
-        valid_events, F.min("event_time").alias("first_event_time"), F.max("event_time").alias("_last")
-    )
-    both, end = _stored_with_end(both, "_last", end_micros)
-    return both.select(
-        "user_id", "first_event_time", days_between(end, F.col("first_event_time")).alias("account_age_days")
-    )
+    end = _period_end(valid_events, end_micros)
+    first = _per_user(valid_events, F.min("event_time").alias("first_event_time"))
+    return first.withColumn("account_age_days", days_between(end, F.col("first_event_time")))
 
 
 def avg_session_time(valid_events: DataFrame) -> DataFrame:
@@ -180,15 +173,14 @@ def user_features(
         distinct_or_null("category_code", "n_unique_categories"),
         distinct_or_null("brand", "n_unique_brands"),
     )
-    if (by is None and end_micros is None) or (by is not None and ends is None):
-        # Store the per-user aggregate (far smaller than the events) and read
-        # the period end off it, instead of scanning the events once more.
-        per_user = materialize(per_user, "user_rollup")
-        latest = F.max(F.unix_micros("_last")).alias("m")
-        if by is None:
-            end_micros = per_user.agg(latest).first()["m"]
-        else:
-            ends = {r[by]: r["m"] for r in per_user.groupBy(by).agg(latest).collect()}
+    # The period end is one small aggregation over the event times; it runs
+    # as its own job so the roll-up below keeps its two scans (users and
+    # sessions) in one job, whose stages run side by side.
+    if by is None and end_micros is None:
+        end_micros = period_end_micros(valid_events)
+    elif by is not None and ends is None:
+        latest = F.max(F.unix_micros("event_time")).alias("m")
+        ends = {r[by]: r["m"] for r in valid_events.groupBy(by).agg(latest).collect()}
     if by is None:
         end = instant_literal(0 if end_micros is None else end_micros)
     else:
