@@ -90,46 +90,57 @@ def period_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-purchase events per history user, NULL and odd event types included."""
     return R.click_counts(_history_valid(spark, data_dir))
 
 
 def purchase_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase events (event_type exactly 'purchase') per history user."""
     return R.purchase_counts(_history_valid(spark, data_dir))
 
 
 def active_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct UTC calendar days with activity per history user."""
     return R.active_days(_history_valid(spark, data_dir))
 
 
 def avg_order_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price of each history user's purchase rows (0 when none)."""
     return R.avg_order_value(_history_valid(spark, data_dir))
 
 
 def total_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of prices of each history user's purchase rows (0 when none)."""
     return R.total_spend(_history_valid(spark, data_dir))
 
 
 def unique_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct product categories per history user (NULL when none)."""
     return R.unique_categories(_history_valid(spark, data_dir))
 
 
 def unique_brands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct brands per history user (NULL when none)."""
     return R.unique_brands(_history_valid(spark, data_dir))
 
 
 def approx_unique_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct category and brand counts, for logs too large for exact counts."""
     return R.approx_unique_counts(_history_valid(spark, data_dir))
 
 
 def recency_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each history user's last event to the end of the history period."""
     return R.recency_days(_history_valid(spark, data_dir))
 
 
 def account_age_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each history user's first event in the period to its end."""
     return R.account_age_days(_history_valid(spark, data_dir))
 
 
 def avg_session_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes of the sessions each history user owns (0 when none)."""
     return R.avg_session_time(_history_valid(spark, data_dir))
 
 
@@ -137,18 +148,22 @@ def avg_session_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last time, minutes and event count of every history session."""
     return S.session_durations(_history_valid(spark, data_dir))
 
 
 def session_owner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user credited with each history session: the one of its earliest event."""
     return S.session_owner(_history_valid(spark, data_dir))
 
 
 def sessions_with_owner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History session table: minutes together with the owning user."""
     return S.sessions_with_owner(_history_valid(spark, data_dir))
 
 
 def shared_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History sessions holding events of two or more users, with their owner."""
     return S.shared_sessions(_history_valid(spark, data_dir))
 
 
@@ -182,28 +197,34 @@ def enriched_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_by_absence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every history user flagged as churned when absent from the next month's file."""
     events = _events(spark, data_dir)
     users = C.period_user_table(events, SETTINGS.periods.history, SETTINGS)
     return L.label_by_absence(users, period_rows(events, SETTINGS.periods.next)).select("user_id", "churn")
 
 
 def active_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History users seen within the last 14 days of the period."""
     return L.active_cohort(history_user_table(spark, data_dir), SETTINGS.cohort_window_days)
 
 
 def churn_cohort_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-day history cohort with its features and absence labels from the next month."""
     return C.churn_cohort_snapshot(_events(spark, data_dir), SETTINGS)
 
 
 def test_cohort_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-day cohort of the test month labelled by absence from the following month."""
     return C.test_cohort_snapshot(_events(spark, data_dir), SETTINGS)
 
 
 def class_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts of the labelled training cohort and the positive-class weight."""
     return L.class_balance(churn_cohort_snapshot_job(spark, data_dir))
 
 
 def label_by_inactivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactivity label (more than 30 days) for the test month's users."""
     users = C.period_user_table(_events(spark, data_dir), SETTINGS.periods.test, SETTINGS)
     return L.label_by_inactivity(users, SETTINGS.inactivity_threshold).select(
         "user_id", "days_since_last_visit", "churn", "labels_source"
@@ -211,15 +232,18 @@ def label_by_inactivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_by_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule label for every history user: no purchase and long absence, or very little activity."""
     return L.label_by_rule(history_user_table(spark, data_dir)).select("user_id", "churn")
 
 
 def monthly_churn_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate of each month's late-active cohort against the following file."""
     return C.monthly_churn_rates(_events(spark, data_dir), window_days=SETTINGS.cohort_window_days,
                                  inactive_days=SETTINGS.inactive_days)
 
 
 def segment_churn_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and mean behaviour of the training cohort by recency bin and buyer status."""
     return C.segment_churn_profile(churn_cohort_snapshot_job(spark, data_dir))
 
 
@@ -248,16 +272,19 @@ def clip_upper_quantile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flip_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training cohort with exactly 2% of its labels flipped, chosen by a seeded hash."""
     cohort = stored_cohort(spark, data_dir)
     return flip_labels(cohort, SETTINGS.label_noise_pct, SETTINGS.seed).select("user_id", "churn", "flipped")
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training cohort split into fit and holdout rows (20%) with class shares kept."""
     cohort = stored_cohort(spark, data_dir)
     return stratified_split(cohort, SETTINGS.holdout_size, SETTINGS.seed).select("user_id", "churn", "split")
 
 
 def sample_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly 20,000 enriched history users (or all), chosen by a seeded hash."""
     enriched, _ = enrich_features(stored_history_users(spark, data_dir), SETTINGS.clip_quantile)
     return sample_users(enriched, 20000, SETTINGS.seed)
 
@@ -284,60 +311,74 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC of the stored test scores, ties counting half."""
     return M.roc_auc(_predictions(spark, data_dir))
 
 
 def average_precision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision (step sum over distinct scores) of the stored test scores."""
     return M.average_precision(_predictions(spark, data_dir))
 
 
 def f1_at_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 of the stored test scores at the kept threshold 0.10."""
     return M.f1_at_threshold(_predictions(spark, data_dir), STORED_BEST_THRESHOLD)
 
 
 def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 of the stored test scores at the 19 thresholds 0.05 to 0.95."""
     return M.threshold_sweep(_predictions(spark, data_dir))
 
 
 def best_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid threshold with the highest F1 on the stored test scores."""
     return M.best_threshold(M.threshold_sweep(_predictions(spark, data_dir)))
 
 
 def roc_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve points of the stored test scores, collinear points dropped."""
     return M.roc_curve(_predictions(spark, data_dir))
 
 
 def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall curve of the stored test scores, one point per distinct score."""
     return M.pr_curve(_predictions(spark, data_dir))
 
 
 def curve_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trapezoid areas under the ROC and precision-recall curves of the stored scores."""
     return M.curve_areas(_predictions(spark, data_dir))
 
 
 def holdout_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-metrics record of the stored scores at threshold 0.10."""
     return M.holdout_metrics(_predictions(spark, data_dir), STORED_BEST_THRESHOLD, "future")
 
 
 def roc_auc_binned_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ROC-AUC from a score histogram, for very large score tables."""
     return M.roc_auc_binned(_predictions(spark, data_dir))
 
 
 def apply_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted churn classes of the stored scores at threshold 0.10."""
     return M.apply_threshold(_predictions(spark, data_dir), STORED_BEST_THRESHOLD).select(
         "user_id", "churn_proba", "churn_pred"
     )
 
 
 def top_at_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 test users with the highest stored churn probability."""
     return M.top_at_risk(_predictions(spark, data_dir), 200)
 
 
 def candidate_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates of every past run ranked by holdout ROC-AUC."""
     return RP.candidate_leaderboard(read_candidate_report(spark, data_dir))
 
 
 def choose_best_candidate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning candidate and its threshold for every past run."""
     return RP.choose_best_candidate(read_candidate_report(spark, data_dir))
 
 
@@ -361,27 +402,32 @@ def stored_enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_users_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin and churn probability of every history user under the stored logistic model."""
     enriched, _ = enrich_features(stored_history_users(spark, data_dir), SETTINGS.clip_quantile)
     return LIN.score_with_logit(enriched, read_logit_weights(spark, data_dir))
 
 
 def score_users_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin and churn probability of every history user under the stored tree model."""
     enriched, _ = enrich_features(stored_history_users(spark, data_dir), SETTINGS.clip_quantile)
     return TR.score_with_trees(enriched, TR.load_trees(read_gbt_trees(spark, data_dir)))
 
 
 def feature_importances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised mean split gain of each feature in the stored tree model."""
     features = read_logit_weights(spark, data_dir).filter(F.col("position") >= 1).select("feature")
     return TR.split_gain_importances(read_gbt_trees(spark, data_dir), features)
 
 
 def shap_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user, per-feature tree SHAP contributions of the stored tree model."""
     enriched = stored_enriched_history(spark, data_dir)
     trees = TR.load_trees(read_gbt_trees(spark, data_dir))
     return SH.shap_values(enriched, trees, _model_features(spark, data_dir))
 
 
 def shap_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute SHAP contribution per feature over all history users."""
     enriched = stored_enriched_history(spark, data_dir)
     trees = TR.load_trees(read_gbt_trees(spark, data_dir))
     return SH.mean_abs_shap(enriched, trees, _model_features(spark, data_dir))
@@ -523,10 +569,12 @@ def _fit_and_score(spark: SparkSession, data_dir: str, candidate) -> DataFrame:
 
 
 def fit_boosted_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-limited boosted-tree candidate fitted on the train rows, scoring the test users."""
     return _fit_and_score(spark, data_dir, MD.xgboost_preset())
 
 
 def fit_boosted_min_leaf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf-limited boosted-tree candidate fitted on the train rows, scoring the test users."""
     return _fit_and_score(spark, data_dir, MD.lightgbm_preset())
 
 
