@@ -41,6 +41,57 @@ class Tree:
     nodes: dict[int, Node]
 
 
+@dataclass(frozen=True)
+class Step:
+    """A node as scoring sees it.
+
+    kind is 'leaf' (value), 'pass' (one usable child), 'split' (feature,
+    threshold, missing direction: True, False or None for "unknown") or
+    'mix' (no usable test: both children averaged by cover). ``weights`` are
+    the children's cover shares.
+    """
+
+    kind: str
+    value: float = 0.0
+    feature: str | None = None
+    threshold: float | None = None
+    missing_left: bool | None = None
+    children: tuple[int, ...] = ()
+    weights: tuple[float, ...] = ()
+
+
+def resolve(tree: Tree, node_id: int, features: set[str] | None = None) -> Step:
+    """Normalise a node, tolerating incomplete rows of a stored model.
+
+    A node without usable children is a leaf (a missing value counts 0); a
+    node with one usable child passes rows to it; a node whose test is
+    incomplete, or tests a feature the input lacks, averages its children
+    by cover, exactly as an unknown feature is treated in expectations.
+    """
+    node = tree.nodes[node_id]
+    kids = [c for c in (node.left, node.right) if c is not None and c in tree.nodes and c != node_id]
+    if not kids:
+        return Step("leaf", value=float(node.leaf_value or 0.0))
+    if len(kids) == 1 or node.left == node.right:
+        return Step("pass", children=(kids[0],), weights=(1.0,))
+    covers = [max(tree.nodes[c].cover, 0.0) for c in kids]
+    total = sum(covers)
+    weights = tuple(c / total for c in covers) if total > 0 else (0.5, 0.5)
+    usable = node.feature is not None and node.threshold is not None and (
+        features is None or node.feature in features
+    )
+    if not usable:
+        return Step("mix", children=tuple(kids), weights=weights)
+    return Step(
+        "split",
+        feature=node.feature,
+        threshold=node.threshold,
+        missing_left=node.missing_left,
+        children=tuple(kids),
+        weights=weights,
+    )
+
+
 def load_trees(tree_table: DataFrame) -> list[Tree]:
     """Read a node table (tree_id, node_id, left_child, right_child, feature,
     threshold, missing_go_left, leaf_value, cover, gain, tree_weight).
@@ -67,26 +118,31 @@ def load_trees(tree_table: DataFrame) -> list[Tree]:
     return [Tree(t, weights[t], by_tree[t]) for t in sorted(by_tree)]
 
 
-def _node_expr(tree: Tree, node_id: int) -> Column:
-    node = tree.nodes[node_id]
-    if node.is_leaf:
-        return F.lit(float(node.leaf_value or 0.0))
-    x = F.col(node.feature)
-    left = _node_expr(tree, node.left)
-    right = _node_expr(tree, node.right)
-    missing = left if node.missing_left else right
-    return F.when(x.isNull(), missing).when(x <= F.lit(node.threshold), left).otherwise(right)
+def _node_expr(tree: Tree, node_id: int, features: set[str] | None, depth: int = 0) -> Column:
+    step = resolve(tree, node_id, features)
+    if step.kind == "leaf" or depth > len(tree.nodes):
+        return F.lit(step.value)
+    parts = [_node_expr(tree, c, features, depth + 1) for c in step.children]
+    if step.kind == "pass":
+        return parts[0]
+    mixed = F.lit(step.weights[0]) * parts[0] + F.lit(step.weights[1]) * parts[1]
+    if step.kind == "mix":
+        return mixed
+    x = F.col(step.feature)
+    left, right = parts
+    missing = mixed if step.missing_left is None else (left if step.missing_left else right)
+    return F.when(x.isNull(), missing).when(x <= F.lit(step.threshold), left).otherwise(right)
 
 
-def margin_expr(trees: list[Tree]) -> Column:
+def margin_expr(trees: list[Tree], features: set[str] | None = None) -> Column:
     """Sum over trees of tree_weight * leaf value reached, as one column."""
-    terms = [F.lit(t.weight) * _node_expr(t, 0) for t in trees]
+    terms = [F.lit(t.weight) * _node_expr(t, 0, features) for t in trees if 0 in t.nodes]
     return reduce(lambda a, b: a + b, terms) if terms else F.lit(0.0)
 
 
 def score_with_trees(users: DataFrame, trees: list[Tree], key: str = "user_id") -> DataFrame:
     """key, margin, churn_proba for every row of ``users``."""
-    margin = margin_expr(trees)
+    margin = margin_expr(trees, set(users.columns))
     return users.select(key, margin.alias("margin")).withColumn("churn_proba", sigmoid(F.col("margin")))
 
 
