@@ -37,8 +37,9 @@ def build_session(app_name: str = "churnlens", master: str | None = None, **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    When the session names none (a laptop or a unit test), a fresh private
-    folder is created and registered, so ``DataFrame.checkpoint`` works too.
+    When a local session names none (a laptop or a unit test), a fresh
+    private folder is created and registered; on a cluster the setting is
+    required, since executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -49,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not (sc.master or "").startswith("local"):
+        # Executors on other machines could not read a folder on this one.
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="churnlens-")
     sc.setCheckpointDir(root)
     return root
