@@ -442,10 +442,16 @@ def at_risk_explained_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored tree model scored on the newest labelled month's cohort."""
-    tt = C.build_train_test(_events(spark, data_dir), SETTINGS, flip=False)
+    """Stored tree model scored on the newest labelled month's cohort.
+
+    Only the test month is rolled up: its cohort, labelled by the following
+    month and enriched with its own caps, is exactly the test side of the
+    train/test tables.
+    """
+    cohort = materialize(C.test_cohort_snapshot(_events(spark, data_dir), SETTINGS), "test_cohort")
+    test, _caps = enrich_features(cohort, SETTINGS.clip_quantile)
     trees = TR.load_trees(read_gbt_trees(spark, data_dir))
-    scored = TR.score_with_trees(tt.test, trees).join(tt.test.select("user_id", "churn"), "user_id")
+    scored = TR.score_with_trees(test, trees).join(test.select("user_id", "churn"), "user_id")
     scored = materialize(scored, "saved_model_scores")
     return M.holdout_metrics(scored, STORED_BEST_THRESHOLD, "future", label="churn")
 
