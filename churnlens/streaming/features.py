@@ -106,7 +106,7 @@ def users_from_facts(facts: DataFrame, inactive_days: int | None = 30) -> DataFr
         F.col("uid").alias("user_id"),
         (F.col("n") - F.col("purchases")).alias("clicks"),
         "purchases",
-        F.coalesce(F.col("spend") / F.col("n_priced"), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce(F.try_divide(F.col("spend"), F.col("n_priced")), F.lit(0.0)).alias("avg_order_value"),
         F.coalesce(F.col("spend"), F.lit(0.0)).alias("total_spend"),
         "first_time",
         "last_time",
