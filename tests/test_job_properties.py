@@ -106,3 +106,17 @@ def test_at_risk_explained_picks_strongest_features(spark, small_dir):
     for r in rows:
         expected = sorted(contrib[r["user_id"]])[r["feature_rank"] - 1][1]
         assert r["feature"] == expected
+
+
+def test_evaluate_saved_model_matches_train_test_path(spark, small_dir):
+    from churnlens.operators import metrics as M
+    from churnlens.plans import cohorts as C
+
+    got = tuple(jobs.evaluate_saved_model_job(spark, small_dir).first())
+    tt = C.build_train_test(jobs._events(spark, small_dir), jobs.SETTINGS, flip=False)
+    trees = load_trees(read_gbt_trees(spark, small_dir))
+    from churnlens.operators.trees import score_with_trees
+
+    scored = score_with_trees(tt.test, trees).join(tt.test.select("user_id", "churn"), "user_id")
+    expected = tuple(M.holdout_metrics(scored, 0.10, "future", label="churn").first())
+    assert got == expected
