@@ -152,6 +152,7 @@ def monthly_churn_rates(events: DataFrame, months: Sequence[str] = ALL_MONTH_FIL
     ends = last.groupBy("source_file").agg(F.max("last_time").alias("end_time"))
     next_of = F.create_map(*[x for m, n in pairs for x in (F.lit(m), F.lit(n))])
     recency = recency_sentinel(days_between(F.col("end_time"), F.col("last_time")), inactive_days)
+    # ``ends`` has one row per export file, so broadcasting it is bounded.
     per_user = (
         last.join(F.broadcast(ends), "source_file")
         .withColumn("in_cohort", recency <= F.lit(float(window_days)))
