@@ -6,7 +6,11 @@ unless an operator says otherwise. A NULL text counts as the empty text.
 
 from __future__ import annotations
 
+import functools
+import tempfile
+import zipfile
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import churnlens
 from churnlens.sources.sinks import materialize
 
 #: Bytes of text handled at once inside a task.
@@ -24,7 +29,19 @@ SLICE_BYTES = 4 << 20
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+@functools.lru_cache(maxsize=8)
+def _send_package(application_id: str) -> None:
+    root = Path(churnlens.__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="churnlens-")) / "churnlens.zip"
+    with zipfile.ZipFile(archive, "w") as target:
+        for file in sorted(root.rglob("*.py")):
+            target.write(file, file.relative_to(root.parent))
+    SparkSession.active().sparkContext.addPyFile(str(archive))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Once per application, this also sends the package to the executors."""
+    _send_package(spark.sparkContext.applicationId)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
