@@ -207,6 +207,17 @@ def near_text_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: each component keeps its smallest ``doc_id``.
+
+    Repeated rows count as copies; rows without ``doc_id`` all stay.
+    """
+    copies = near_text_components(docs, words, percent).where("doc_id <> component_id").select("doc_id")
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    named = left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    return named.union(left.where("doc_id IS NULL"))
+
+
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of ``documents`` whose sets of 3-word shingles are nine tenths alike."""
     return near_text_components(read_table(spark, data_dir, "documents"), words=3, percent=90)

@@ -169,6 +169,16 @@ def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
     )
 
 
+def keep_good_documents(docs: DataFrame, trees: Trees, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            yield rows.filter(pa.array(trees.score(text_statistics(texts)) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all ``documents``, learned from the labelled ones outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")

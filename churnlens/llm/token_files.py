@@ -37,7 +37,10 @@ def train_dictionary(docs: DataFrame, vocabulary, samples: int = 1000, longest:
     small the stored bytes get, never the ids. Empty if there is too little to
     train on.
     """
-    short = docs.where(F.length("text") <= longest).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    # A share of the ids that leaves about four times the samples, so that tasks rank few texts.
+    share = 4 * samples / max(docs.count(), 1)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int(min(share, 1.0) * (1 << 30))
+    short = docs.where(drawn & (F.length("text") <= longest)).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
     texts = [row["text"] for row in short.select("text").limit(samples).collect()]
     ids = encoder_for(vocabulary.value).encode(texts)
     try:

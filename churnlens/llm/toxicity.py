@@ -257,6 +257,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _with_document_scores(docs, shared).select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
+def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, most: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose toxicity stays below ``most``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.ratios)
+    slope, offset = model.slope, model.offset
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _scorer(shared)
+        for rows, texts in text_slices(batches):
+            score = 1 / (1 + np.exp(-(scorer.documents(texts) * slope + offset)))
+            yield rows.filter(pa.array(score < most))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all ``documents``, learned from the labelled ones outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
