@@ -100,6 +100,14 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def broadcast_if_small(stored: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of a few narrow columns for broadcast if it has at most so many rows.
+
+    The other side then isn't shuffled; a larger table is joined as any other.
+    """
+    return F.broadcast(stored) if stored.count() <= rows else stored
+
+
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:
     row = edges.agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")

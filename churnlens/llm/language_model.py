@@ -238,14 +238,26 @@ def _look_up(table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(at >= 0, values[at], 0.0) if len(values) else np.zeros(len(keys)), at >= 0
 
 
+def _look_up_sorted(table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_look_up`, without an index in memory: equal keys are looked up once, in order."""
+    known, values = table.value
+    if not len(known):
+        return np.zeros(len(keys)), np.zeros(len(keys), bool)
+    own, back = np.unique(keys, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    found = known[at] == own
+    return np.where(found, values[at], 0.0)[back], found[back]
+
+
 def _tables(entries: DataFrame, limit: int) -> Iterator:
-    """``key`` and ``value`` as broadcast arrays of about ``limit`` entries at most."""
+    """``key`` and ``value`` as broadcast arrays in key order, of about ``limit`` entries at most."""
     spark = entries.sparkSession
     parts = -(-entries.count() // limit) or 1
     for part in range(parts):
         own = entries.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).select("key", "value").toArrow()
         keys, values = own["key"].to_numpy().view(np.uint64), own["value"].to_numpy().astype(np.float64)
-        yield spark.sparkContext.broadcast((keys, values))
+        order = np.argsort(keys)
+        yield spark.sparkContext.broadcast((keys[order], values[order]))
 
 
 def score_documents(docs: DataFrame, table_entries: int = TABLE_ENTRIES) -> DataFrame:
@@ -280,7 +292,7 @@ def score_documents(docs: DataFrame, table_entries: int = TABLE_ENTRIES) -> Data
                     values, _ = _look_up(run_table, keys)
                     columns[0] = np.add.reduceat(values, np.cumsum(lengths) - lengths)
                 if word_table is not None:
-                    values, known = _look_up(word_table, hash_words([w for own in split for w in own]))
+                    values, known = _look_up_sorted(word_table, hash_words([w for own in split for w in own]))
                     owner = np.repeat(np.arange(len(texts)), n_words)
                     columns[1] = np.bincount(owner, np.log10((values + 0.5) / 0.5), len(texts))
                     columns[2] = np.bincount(owner, known, len(texts)).astype(np.int64)

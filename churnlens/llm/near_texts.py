@@ -1,9 +1,11 @@
 """Documents whose word shingles overlap: an exact Jaccard join.
 
 1. Equal shingle sets form a class, so copies are compared once.
-2. Two sets that differ in at most ``d`` shingles agree on one of ``d + 1``
-   slices of the hash range. Classes that agree on a slice are candidates and
-   meet in a cluster; no pair is listed for this.
+2. Two sets that differ in at most ``d`` shingles agree on ``m + 1`` of
+   ``d + m + 1`` slices of the hash range. The fullest of these is never among
+   the ``m`` emptiest slices of either set, so those are left out: they would
+   match by chance. Classes that agree on another slice are candidates and meet
+   in a cluster; no pair is listed for this.
 3. A cluster is compared in tiles of similar set size. Hashed bitmaps bound the
    overlap from above; only pairs that pass have their sorted sets intersected.
    Pairs already connected are skipped, as they can't change a component.
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import (
+    broadcast_if_small,
     connected_components,
     hash_words,
     lower_words,
@@ -66,13 +69,15 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
 
 
 @functools.lru_cache(maxsize=4096)
-def _slices(band: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the slices of a band begin, and a number that marks each."""
+def _slices(band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Where the slices of a band begin, a number that marks each, and how many a set leaves out."""
     largest = int(np.ceil(_BAND_RATIO ** (band + 1)))
     differing = 2 * largest * (100 - percent) // (100 + percent)
-    begins = [(i << 64) // (differing + 1) for i in range(1, differing + 1)]
-    marks = mix64(np.arange(differing + 1, dtype=np.uint64) + np.uint64(band << 40))
-    return np.array(begins, np.uint64), marks
+    left_out = -(-3 * differing // 10)
+    slices = differing + left_out + 1
+    begins = [(i << 64) // slices for i in range(1, slices)]
+    marks = mix64(np.arange(slices, dtype=np.uint64) + np.uint64(band << 40))
+    return np.array(begins, np.uint64), marks, left_out
 
 
 def size_bands(size: int, percent: int) -> list[int]:
@@ -83,13 +88,14 @@ def size_bands(size: int, percent: int) -> list[int]:
 
 
 def slice_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each slice of the set, in each band where the set is compared."""
+    """One hash for each of the set's fuller slices, in each band where the set is compared."""
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix64(shingles ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
     found = []
     for band in size_bands(len(shingles), percent):
-        begins, marks = _slices(band, percent)
+        begins, marks, left_out = _slices(band, percent)
         cuts = np.concatenate([[0], np.searchsorted(shingles, begins), [len(shingles)]])
-        found.append(mix64((sums[cuts[1:]] - sums[cuts[:-1]]) ^ marks))
+        signatures = mix64((sums[cuts[1:]] - sums[cuts[:-1]]) ^ marks)
+        found.append(signatures[np.lexsort((signatures, np.diff(cuts)))[left_out:]])
     return np.concatenate(found)
 
 
@@ -194,7 +200,8 @@ def near_text_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
         links = tile_links(tile["doc_id"].to_numpy(), tile["side"].to_numpy(), sets, percent)
         return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
 
-    links = docs.join(materialize(tiles, "tiles"), "doc_id").groupBy("tile").applyInPandas(compare, "u long, v long")
+    tiles = broadcast_if_small(materialize(tiles, "tiles"))
+    links = docs.join(tiles, "doc_id").groupBy("tile").applyInPandas(compare, "u long, v long")
     components = connected_components(links).withColumnRenamed("node", "first_id")
     found = classes.drop("n_shingles").join(components, "first_id", "left")
     return (
@@ -213,7 +220,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Repeated rows count as copies; rows without ``doc_id`` all stay.
     """
     copies = near_text_components(docs, words, percent).where("doc_id <> component_id").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(broadcast_if_small(materialize(copies, "copies")), "doc_id", "left_anti").select(*docs.columns)
     named = left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
     return named.union(left.where("doc_id IS NULL"))
 
