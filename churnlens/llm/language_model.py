@@ -294,7 +294,7 @@ def score_documents(docs: DataFrame, table_entries: int = TABLE_ENTRIES) -> Data
                 if word_table is not None:
                     values, known = _look_up_sorted(word_table, hash_words([w for own in split for w in own]))
                     owner = np.repeat(np.arange(len(texts)), n_words)
-                    columns[1] = np.bincount(owner, np.log10((values + 0.5) / 0.5), len(texts))
+                    columns[1] = np.bincount(owner, np.log10((values + 0.5) / 0.5), len(texts)).astype(float)  # integers if there are no words
                     columns[2] = np.bincount(owner, known, len(texts)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("row"), pa.array(lengths), pa.array(n_words + 1), *map(pa.array, columns)],
