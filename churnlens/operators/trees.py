@@ -108,7 +108,7 @@ def load_trees(tree_table: DataFrame) -> list[Tree]:
             right=None if r["right_child"] is None else int(r["right_child"]),
             feature=r["feature"],
             threshold=None if r["threshold"] is None else float(r["threshold"]),
-            missing_left=None if r["missing_go_left"] is None else bool(r["missing_go_left"]),
+            missing_left=bool(r["missing_go_left"]),  # an unknown direction means right
             leaf_value=None if r["leaf_value"] is None else float(r["leaf_value"]),
             cover=float(r["cover"]),
             gain=None if r["gain"] is None else float(r["gain"]),
@@ -120,7 +120,9 @@ def load_trees(tree_table: DataFrame) -> list[Tree]:
 
 def _node_expr(tree: Tree, node_id: int, features: set[str] | None, depth: int = 0) -> Column:
     step = resolve(tree, node_id, features)
-    if step.kind == "leaf" or depth > len(tree.nodes):
+    if depth > len(tree.nodes):
+        raise ValueError(f"tree {tree.tree_id} has a cycle at node {node_id}")
+    if step.kind == "leaf":
         return F.lit(step.value)
     parts = [_node_expr(tree, c, features, depth + 1) for c in step.children]
     if step.kind == "pass":

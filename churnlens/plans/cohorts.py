@@ -21,7 +21,7 @@ from churnlens.config import CLIPPED_COLUMNS
 from churnlens.operators.enrich import derive_features, enrich_features, recency_bin
 from churnlens.operators.order_stats import grouped_quantiles
 from churnlens.operators.periods import period_label
-from churnlens.operators.labels import active_cohort, label_by_absence
+from churnlens.operators.labels import INACTIVITY_SOURCE, active_cohort, label_by_absence, label_by_inactivity
 from churnlens.operators.rollup import user_features
 from churnlens.operators.sampling import flip_labels
 from churnlens.sources.events import period_rows
@@ -62,15 +62,6 @@ def test_cohort_snapshot(events: DataFrame, settings: Settings = Settings()) ->
     return labelled_cohort(events, p.test, p.future, settings)
 
 
-@dataclass
-class TrainTest:
-    train: DataFrame
-    test: DataFrame
-    train_caps: dict
-    test_caps: dict
-    labels_source: str
-
-
 def labelled_cohorts(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Train and test cohorts with absence labels, built in one pass.
 
@@ -115,11 +106,18 @@ def build_train_test(events: DataFrame, settings: Settings = Settings(), flip: b
     """Out-of-time train and test tables, each enriched with its own caps.
 
     Train: history cohort, absence label from the next month, label noise.
-    Test: test-month cohort labelled by absence from the future month.
+    Test: test-month cohort labelled by absence from the future month, or by
+    inactivity when no event of a future month exists yet.
     Both cohorts come from one roll-up pass and are stored once; the caps
     of both tables come from one set of exact-quantile passes.
     """
     cohorts = materialize(labelled_cohorts(events, settings), "train_test_cohorts")
+    future = list(settings.periods.future)
+    labels_source = "future"
+    if not future or period_rows(events, future).isEmpty():
+        test_rows = label_by_inactivity(cohorts.filter(F.col("period") == "test"))
+        labels_source = INACTIVITY_SOURCE.format(threshold=30)
+        cohorts = cohorts.filter(F.col("period") == "train").unionByName(test_rows.drop("labels_source"))
     derived = derive_features(cohorts)
     present = [c for c in CLIPPED_COLUMNS if c in derived.columns]
     caps = grouped_quantiles(derived, "period", ["train", "test"], present, settings.clip_quantile)
@@ -131,7 +129,7 @@ def build_train_test(events: DataFrame, settings: Settings = Settings(), flip: b
     test, _ = enrich_features(test_rows, settings.clip_quantile, caps=test_caps)
     if flip:
         train = flip_labels(train, settings.label_noise_pct, settings.seed).drop("flipped")
-    return TrainTest(train, test, train_caps, test_caps, "future")
+    return TrainTest(train, test, train_caps, test_caps, labels_source)
 
 
 def monthly_churn_rates(events: DataFrame, months: Sequence[str] = ALL_MONTH_FILES, window_days: float = 14,

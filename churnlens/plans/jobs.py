@@ -30,6 +30,7 @@ from churnlens.operators import shap as SH
 from churnlens.operators import trees as TR
 from churnlens.operators.cleaning import clean_events, quarantine_bad_events
 from churnlens.operators.enrich import apply_caps, approx_caps, caps_table, clip_caps, derive_features, enrich_features
+from churnlens.operators.exports import export_quality_report
 from churnlens.operators.periods import period_ends
 from churnlens.operators.sampling import flip_labels, sample_users, stratified_split
 from churnlens.plans import cohorts as C
@@ -74,6 +75,11 @@ def quarantine_bad_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(quarantine_bad_events(raw), work_dir(spark, "quarantine_bad_events"))
 
 
+def export_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, odd times, repeats and gaps of every monthly export."""
+    return export_quality_report(spark.read.parquet(table_path(data_dir, "shop_events")))
+
+
 def load_period_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history files' rows, untouched apart from types and NaN prices."""
     return load_period_events(spark.read.parquet(table_path(data_dir, "shop_events")), SETTINGS.periods.history)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.session import path_exists
 from churnlens.streaming.common import batch_writer, read_event_stream, run_to_completion
 
 
@@ -29,10 +30,9 @@ def stream_returned_users(
         .start()
     )
     run_to_completion(query)
-    try:
-        return spark.read.parquet(f"{state_dir}/changes").select("user_id").distinct()
-    except Exception:
-        return spark.createDataFrame([], "user_id bigint")
+    if not path_exists(spark, f"{state_dir}/changes"):
+        return spark.createDataFrame([], "user_id bigint")  # no batch has run yet
+    return spark.read.parquet(f"{state_dir}/changes").select("user_id").distinct()
 
 
 def stream_churn_labels(
