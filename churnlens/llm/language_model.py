@@ -30,6 +30,9 @@ DEPTH = 5
 #: Contexts up to this length are weighted together, longer ones next to their like.
 _TOP = 2
 
+#: Bytes of text handled at once; every byte takes some sixty in numbers.
+_SLICE = 1 << 20
+
 #: Entries of one look-up table; a larger model is looked up in several passes.
 TABLE_ENTRIES = 12_000_000
 
@@ -78,7 +81,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
                 names=["kind", "key", "n"],
             )
 
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=_SLICE):
             words = [lower_words(t) for t in texts]
             learn = rows.column("learn").to_numpy(zero_copy_only=False)
             runs, lengths = _runs(words)
@@ -91,7 +94,9 @@ def count_corpus(docs: DataFrame) -> DataFrame:
             held[1].append(pd.Series(n, index=keys))
             for kind in (0, 1):
                 if sum(map(len, held[kind])) > 2_000_000:
-                    yield emit(kind)
+                    held[kind] = [merged(kind)]
+                    if len(held[kind][0]) > 1_000_000:
+                        yield emit(kind)
         for kind in (0, 1):
             if held[kind]:
                 yield emit(kind)
@@ -226,7 +231,7 @@ def fit_runs(runs: DataFrame) -> DataFrame:
     return dealt.select("key", "n").mapInArrow(values, "key long, value double")
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _index(table) -> tuple[pd.Index, np.ndarray]:
     keys, values = table.value
     return pd.Index(keys), values
@@ -255,9 +260,10 @@ def _tables(entries: DataFrame, limit: int) -> Iterator:
     parts = -(-entries.count() // limit) or 1
     for part in range(parts):
         own = entries.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).select("key", "value").toArrow()
-        keys, values = own["key"].to_numpy().view(np.uint64), own["value"].to_numpy().astype(np.float64)
+        keys, values = own["key"].to_numpy().view(np.uint64), own["value"].to_numpy()
         order = np.argsort(keys)
-        yield spark.sparkContext.broadcast((keys[order], values[order]))
+        # Single precision is ample for a log-probability; counts stay exact.
+        yield spark.sparkContext.broadcast((keys[order], values[order].astype(np.float32 if values.dtype.kind == "f" else np.int64)))
 
 
 def score_documents(docs: DataFrame, table_entries: int = TABLE_ENTRIES) -> DataFrame:
@@ -283,7 +289,7 @@ def score_documents(docs: DataFrame, table_entries: int = TABLE_ENTRIES) -> Data
 
     def look_up(run_table, word_table):
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, texts in text_slices(batches):
+            for rows, texts in text_slices(batches, limit=_SLICE):
                 split = [lower_words(t) for t in texts]
                 n_words = np.fromiter(map(len, split), np.int64, len(split))
                 columns = [np.zeros(len(texts)), np.zeros(len(texts)), np.zeros(len(texts), np.int64)]
