@@ -296,7 +296,7 @@ def score_documents(docs: DataFrame, table_entries: int = TABLE_ENTRIES) -> Data
                 keys, lengths = _runs(split)
                 if run_table is not None:
                     values, _ = _look_up(run_table, keys)
-                    columns[0] = np.add.reduceat(values, np.cumsum(lengths) - lengths)
+                    columns[0] = np.add.reduceat(values, np.cumsum(lengths) - lengths, dtype=np.float64)
                 if word_table is not None:
                     values, known = _look_up_sorted(word_table, hash_words([w for own in split for w in own]))
                     owner = np.repeat(np.arange(len(texts)), n_words)
