@@ -7,8 +7,12 @@
    match by chance. Classes that agree on another slice are candidates and meet
    in a cluster; no pair is listed for this.
 3. A cluster is compared in tiles of similar set size. Hashed bitmaps bound the
-   overlap from above; only pairs that pass have their sorted sets intersected.
-   Pairs already connected are skipped, as they can't change a component.
+   overlap from above. Documents that only share passages part here, before any
+   text is moved.
+4. What the bitmaps still connect meets in tiles once more, now with its texts:
+   pairs that pass the same bound have their sorted sets intersected.
+
+Pairs already connected are skipped, as they can't change a component.
 """
 
 from __future__ import annotations
@@ -17,7 +21,6 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +40,9 @@ from churnlens.sources.sinks import materialize
 #: Set sizes a tile spans: from one power of this number to the next.
 _BAND_RATIO = 1.5
 
-#: What one side of a tile may hold.
-_TILE_DOCUMENTS = 1500
-_TILE_SHINGLES = 2_000_000
+#: What one side of a tile of bitmaps may hold, and one of texts.
+_BITMAP_TILE = (6000, 20_000_000)
+_TEXT_TILE = (1500, 1_000_000)
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -99,6 +102,19 @@ def slice_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A set as hashed bits, two to four for each shingle, in 64-bit words."""
+    bits = np.zeros(max(256, 1 << (2 * len(shingles)).bit_length()), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
+def _same_length(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as rows, the longer ones folded to the length of the shortest."""
+    length = min(map(len, maps))
+    return np.stack([np.bitwise_or.reduce(m.reshape(-1, length), axis=0) for m in maps])
+
+
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
@@ -111,47 +127,83 @@ def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array(list(map(len, sets)), pa.int64()),
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
                     pa.array(signatures, pa.list_(pa.int64())),
+                    pa.array([bitmap(s).tobytes() for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "class", "signatures"],
+                names=["doc_id", "n_shingles", "class", "signatures", "bitmap"],
             )
 
-    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, class long, signatures array<long>")
+    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, class long, signatures array<long>, bitmap binary")
 
 
-def tile_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the tile's documents; with two sides, only pairs across them are compared."""
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    ids, sides, sets = ids[order], sides[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    bits = max(256, 1 << int(4 * np.median(sizes)).bit_length())
-    bits = min(bits, 1 << 14)
-    maps = np.zeros((len(sets), bits), bool)
-    for row, s in zip(maps, sets, strict=True):
-        row[(s & np.uint64(bits - 1)).astype(np.int64)] = True
-    maps = np.packbits(maps, axis=1).view(np.uint64)
+def tile_links(
+    ids: np.ndarray,
+    sides: np.ndarray,
+    sizes: np.ndarray,
+    maps: list[np.ndarray],
+    percent: int,
+    sets: list[np.ndarray] | None = None,
+) -> list[tuple[int, int]]:
+    """Links that connect the tile's documents; with two sides, only pairs across them are compared.
+
+    Without ``sets``, pairs link whose bitmaps leave it open that they are similar.
+    """
+    order = np.argsort(sizes, kind="stable")
+    ids, sides, sizes = ids[order], sides[order], sizes[order]
+    bits = _same_length(maps)[order]
     across = sides.min() != sides.max()
-    group = np.arange(len(sets))
+    group = np.arange(len(ids))
     links = []
-    for i in range(len(sets) - 1):
+    for i in range(len(ids) - 1):
         last = np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")
         others = np.arange(i + 1, last)
         others = others[(group[others] != group[i]) & ((sides[others] != sides[i]) | (not across))]
         if not len(others):
             continue
-        differing = np.bitwise_count(maps[others] ^ maps[i]).sum(axis=1, dtype=np.int64)
+        differing = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
         total = sizes[others] + sizes[i]
         # At most (total - differing) / 2 shingles are shared.
         others = others[(100 + percent) * (total - differing) >= 2 * percent * total]
         for j in others.tolist():
             if group[j] == group[i]:
                 continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                links.append((int(ids[i]), int(ids[j])))
-                group[group == group[j]] = group[i]
+            if sets is not None:
+                shared = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
+                if 100 * shared < percent * (sizes[i] + sizes[j] - shared):
+                    continue
+            links.append((int(ids[i]), int(ids[j])))
+            group[group == group[j]] = group[i]
     return links
 
 
+def _tiles(clusters: DataFrame, percent: int, side: tuple[int, int]) -> DataFrame:
+    """``doc_id``, ``side`` and ``tile`` for every tile where a document of ``clusters`` is compared.
+
+    ``clusters`` has ``cluster``, ``doc_id`` and ``n_shingles``. A large cluster
+    is dealt into blocks, and each two blocks meet in a tile.
+    """
+    bands = F.udf(lambda n: size_bands(n, percent), "array<int>")
+    members = materialize(clusters.select("cluster", "doc_id", "n_shingles", F.explode(bands("n_shingles")).alias("band")), "members")
+    blocks = members.groupBy("cluster", "band").agg(
+        F.greatest(F.ceil(F.count("*") / side[0]), F.ceil(F.sum("n_shingles") / side[1])).cast("int").alias("blocks"),
+        F.count("*").alias("n"),
+    )
+    tiles = (
+        members.join(blocks.where("n > 1"), ["cluster", "band"])
+        .withColumn("side", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "doc_id", "side",
+            F.xxhash64("cluster", "band", F.least("side", "other"), F.greatest("side", "other")).alias("tile"),
+        )
+    )
+    return broadcast_if_small(materialize(tiles, "tiles"))
+
+
+def _link_table(links: list[tuple[int, int]]) -> pa.Table:
+    u, v = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"u": u, "v": v})
+
+
 def near_text_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -172,40 +224,30 @@ def near_text_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     candidates = signatures.join(shared, "signature").select("u", F.col("class").alias("v")).distinct()
     clusters = connected_components(candidates).select(F.col("node").alias("class"), F.col("component_id").alias("cluster"))
 
-    bands = F.udf(lambda n: size_bands(n, percent), "array<int>")
-    members = materialize(
-        clusters.join(classes, "class").select(
-            "cluster", "first_id", "n_shingles", F.explode(bands("n_shingles")).alias("band")
-        ),
-        "members",
-    )
-    blocks = members.groupBy("cluster", "band").agg(
-        F.greatest(
-            F.ceil(F.count("*") / _TILE_DOCUMENTS), F.ceil(F.sum("n_shingles") / _TILE_SHINGLES)
-        ).cast("int").alias("blocks"),
-        F.count("*").alias("n"),
+    def compare_bitmaps(tile: pa.Table) -> pa.Table:
+        ids, sides, sizes = (tile.column(c).to_numpy() for c in ("doc_id", "side", "n_shingles"))
+        maps = [np.frombuffer(m, np.uint64) for m in tile.column("bitmap").to_pylist()]
+        return _link_table(tile_links(ids, sides, sizes, maps, percent))
+
+    def compare_texts(tile: pa.Table) -> pa.Table:
+        sets = [s for _, texts in text_slices(tile.to_batches()) for s in shingle_sets(texts, words)]
+        ids, sides = (tile.column(c).to_numpy() for c in ("doc_id", "side"))
+        sizes = np.array(list(map(len, sets)))
+        return _link_table(tile_links(ids, sides, sizes, list(map(bitmap, sets)), percent, sets))
+
+    named = classes.select("class", F.col("first_id").alias("doc_id"), "n_shingles")
+    tiles = _tiles(clusters.join(named, "class"), percent, _BITMAP_TILE)
+    possible = (
+        filled.select("doc_id", "n_shingles", "bitmap").join(tiles, "doc_id")
+        .groupBy("tile").applyInArrow(compare_bitmaps, "u long, v long")
     )
-    tiles = (
-        members.join(blocks.where("n > 1"), ["cluster", "band"])
-        .withColumn("side", F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("first_id").alias("doc_id"), "side",
-            F.xxhash64("cluster", "band", F.least("side", "other"), F.greatest("side", "other")).alias("tile"),
-        )
-    )
-
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        sets = shingle_sets([t.encode() for t in tile["text"]], words)
-        links = tile_links(tile["doc_id"].to_numpy(), tile["side"].to_numpy(), sets, percent)
-        return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
-
-    tiles = broadcast_if_small(materialize(tiles, "tiles"))
-    links = docs.join(tiles, "doc_id").groupBy("tile").applyInPandas(compare, "u long, v long")
+    clusters = connected_components(possible).select(F.col("node").alias("doc_id"), F.col("component_id").alias("cluster"))
+    tiles = _tiles(clusters.join(named, "doc_id"), percent, _TEXT_TILE)
+    links = docs.join(tiles, "doc_id").groupBy("tile").applyInArrow(compare_texts, "u long, v long")
     components = connected_components(links).withColumnRenamed("node", "first_id")
     found = classes.drop("n_shingles").join(components, "first_id", "left")
     return (
-        all_docs.drop("signatures")
+        all_docs.drop("signatures", "bitmap")
         .join(found, "class", "left")
         .select(
             "doc_id", "n_shingles",
