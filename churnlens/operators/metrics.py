@@ -306,7 +306,7 @@ def lift_by_bins(
     def ranks_for(_name, n):
         return sorted({min(n - 1, (n * i) // bins) for i in range(1, bins)}) if n > 0 else []
 
-    counts, values = order_statistics(scored, series, {"s": 0.5}, ranks_for)
+    counts, values = order_statistics(scored, series, {"s": [i / bins for i in range(1, bins)]}, ranks_for)
     cuts = sorted(set(float(v) for v in values.get("s", {}).values()))
     splits = [-math.inf, *cuts, math.inf]
     binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(

@@ -6,157 +6,117 @@ distinct value into one buffer, and a global ``orderBy`` moves the whole
 column through a range shuffle. Instead:
 
 1. one aggregation counts each series and sketches it with
-   ``percentile_approx`` near the wanted fraction;
-2. a second aggregation counts the values below the sketch's lower bound
-   and returns a histogram (value, count) of the thin slice between the two
-   bounds only, ties collapsed;
-3. the exact ranks are read off that slice.
-
-Step 2 checks that the slice really holds the wanted ranks; if the sketch
-was off, the slice is widened and the step repeated. Only two small rows
-and the thin slice reach the driver, never the column itself.
+   ``percentile_approx`` near the wanted fractions;
+2. a second aggregation returns a histogram (value, count) of one thin slice
+   around each wanted rank, ties collapsed, and counts the values between
+   the slices;
+3. the exact ranks are read off the slices.
+
+A rank that its slice misses, as the given fraction was rough, gets a slice
+aimed at the rank itself. Only the thin slices reach the driver, never the
+column: a slice spans at most a few thousandths of the rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
-_WIDEN = (4.0, 32.0, 256.0, 2048.0)
-
-
-def _fraction_window(fraction: float, margin: float) -> tuple[float, float]:
-    return max(0.0, fraction - margin), min(1.0, fraction + margin)
+#: Half the width of a slice, in units of the sketch's accuracy, for each try.
+_WIDEN = (4.0, 4.0, 32.0, 256.0)
 
 
 def order_statistics(
     df: DataFrame,
     series: Mapping[str, Column],
-    fractions: Mapping[str, float],
+    fractions: Mapping[str, float | Sequence[float]],
     ranks_for: Callable[[str, int], list[int]],
     accuracy: int = DEFAULT_ACCURACY,
 ) -> tuple[dict[str, int], dict[str, dict[int, object]]]:
     """Exact values at chosen 0-based ranks of each series, ascending order.
 
     ``series`` maps a name to a column expression; NULL means "not in the
-    series". ``fractions`` gives, per series, the rough share of rows below
-    the wanted ranks, used to aim the sketch. ``ranks_for(name, n)`` returns
-    the wanted ranks once the series' non-NULL count ``n`` is known.
+    series". ``fractions`` gives, per series, the rough share or shares of
+    rows below the wanted ranks, used to aim the slices. ``ranks_for(name, n)``
+    returns the wanted ranks once the series' non-NULL count ``n`` is known.
     Returns the counts and ``{name: {rank: value}}``.
     """
-    names = list(series)
-    if not names:
+    if not series:
         return {}, {}
-    base = 1.0 / accuracy
-    aggs = []
-    for i, name in enumerate(names):
-        lo, hi = _fraction_window(fractions[name], _WIDEN[0] * base)
-        aggs.append(F.count(series[name]).alias(f"n{i}"))
-        aggs.append(
-            F.percentile_approx(series[name], F.array(F.lit(lo), F.lit(hi)), accuracy).alias(f"s{i}")
-        )
-    first = df.agg(*aggs).first()
-    counts = {name: int(first[f"n{i}"]) for i, name in enumerate(names)}
-    wanted = {name: sorted(set(ranks_for(name, counts[name]))) for name in names if counts[name] > 0}
-    bounds = {}
-    for i, name in enumerate(names):
-        if name in wanted:
-            sketch = first[f"s{i}"]
-            bounds[name] = (sketch[0], sketch[1])
-
-    results: dict[str, dict[int, object]] = {}
-    pending = dict(wanted)
-    attempt = 0
-    while pending:
-        found, failed = _read_slices(df, series, pending, bounds)
-        results.update(found)
-        if not failed:
-            break
-        attempt += 1
-        next_bounds = {}
-        for name in failed:
-            n = counts[name]
-            ranks = pending[name]
-            if attempt < len(_WIDEN):
-                margin = _WIDEN[attempt] * base
-                f_lo = ranks[0] / max(n, 1)
-                f_hi = (ranks[-1] + 1) / max(n, 1)
-                next_bounds[name] = (max(0.0, f_lo - margin), min(1.0, f_hi + margin))
-            else:
-                next_bounds[name] = (0.0, 1.0)
-        bounds.update(_sketch_bounds(df, series, next_bounds, accuracy))
-        pending = {name: pending[name] for name in failed}
-    return counts, results
-
-
-def _sketch_bounds(df, series, fraction_bounds, accuracy):
-    names = list(fraction_bounds)
+    aims = {name: [f] if isinstance(f, (int, float)) else sorted(f) for name, f in fractions.items() if name in series}
+    counts, slices = _sketch_slices(df, series, aims, _WIDEN[0] / accuracy, accuracy)
+    pending = {name: sorted(set(ranks_for(name, n))) for name, n in counts.items() if n > 0}
+    results: dict[str, dict[int, object]] = {name: {} for name in pending}
+    for margin in (*_WIDEN[1:], None):
+        for name, found in _read_slices(df, series, pending, slices).items():
+            results[name].update(found)
+        pending = {
+            name: missed for name, ranks in pending.items() if (missed := [r for r in ranks if r not in results[name]])
+        }
+        if not pending:
+            return counts, results
+        if margin is not None:
+            aims = {name: [(r + 0.5) / counts[name] for r in ranks] for name, ranks in pending.items()}
+            _, slices = _sketch_slices(df, series, aims, margin / accuracy, accuracy)
+    raise RuntimeError(f"no slice held the wanted ranks of {sorted(pending)}; did the rows change between reads?")
+
+
+def _sketch_slices(df, series, aims, margin, accuracy):
+    """Count of each aimed series and its slices: disjoint (low, high) bounds around the aims, ascending."""
     aggs = []
-    for i, name in enumerate(names):
-        lo, hi = fraction_bounds[name]
-        if lo <= 0.0 and hi >= 1.0:
-            aggs.append(F.min(series[name]).alias(f"lo{i}"))
-            aggs.append(F.max(series[name]).alias(f"hi{i}"))
-        else:
-            pa = F.percentile_approx(series[name], F.array(F.lit(lo), F.lit(hi)), accuracy)
-            aggs.append(pa[0].alias(f"lo{i}"))
-            aggs.append(pa[1].alias(f"hi{i}"))
+    for i, (name, shares) in enumerate(aims.items()):
+        ends = [F.lit(min(1.0, max(0.0, s + d))) for s in shares for d in (-margin, margin)]
+        aggs += [F.count(series[name]).alias(f"n{i}"), F.percentile_approx(series[name], F.array(*ends), accuracy).alias(f"s{i}")]
     row = df.agg(*aggs).first()
-    return {name: (row[f"lo{i}"], row[f"hi{i}"]) for i, name in enumerate(names)}
-
-
-def _read_slices(df, series, pending, bounds):
-    """One job: per series, the count of values below the lower bound and a
-    histogram of the slice between the bounds (ties collapsed)."""
+    slices = {}
+    for i, name in enumerate(aims):
+        ends = row[f"s{i}"] or []
+        slices[name] = []
+        for low, high in zip(ends[::2], ends[1::2]):
+            if isinstance(low, int):  # the sketch rounds large integers to doubles
+                low = max(low - int(math.ulp(float(low))), -(1 << 63))
+                high = min(high + int(math.ulp(float(high))), (1 << 63) - 1)
+            if slices[name] and low <= slices[name][-1][1]:
+                low = slices[name].pop()[0]
+            slices[name].append((low, high))
+    return {name: int(row[f"n{i}"]) for i, name in enumerate(aims)}, slices
+
+
+def _read_slices(df, series, pending, slices):
+    """One job: the wanted ranks that lie in a slice of their series, with their values."""
     names = list(pending)
+    if not names:
+        return {}
     parts = []
     for i, name in enumerate(names):
-        lo, hi = bounds[name]
         v = series[name]
-        parts.append(
-            F.when(
-                v <= F.lit(hi),
-                F.struct(F.lit(i).alias("sid"), F.when(v >= F.lit(lo), v).alias("raw")),
-            )
-        )
-    sliced = (
+        # Slices that begin at or below the value; it lies in the last of these or behind it.
+        begun = sum((F.when(v >= F.lit(low), 1).otherwise(0) for low, _ in slices[name]), F.lit(0))
+        inside = reduce(or_, [(v >= F.lit(low)) & (v <= F.lit(high)) for low, high in slices[name]])
+        part = F.struct(F.lit(i).alias("sid"), begun.alias("begun"), F.when(inside, v).alias("raw"))
+        parts.append(F.when(v <= F.lit(slices[name][-1][1]), part))
+    cells = (
         df.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("p"))
-        .select("p.sid", "p.raw")
-        .groupBy("sid", "raw")
+        .groupBy("p.sid", "p.begun", "p.raw")
         .agg(F.count(F.lit(1)).alias("c"))
+        .collect()
     )
-    hist: dict[int, list[tuple[object, int]]] = {}
-    below_counts: dict[int, int] = {}
-    for r in sliced.collect():
-        if r["raw"] is None:
-            below_counts[r["sid"]] = int(r["c"])
-        else:
-            hist.setdefault(r["sid"], []).append((r["raw"], int(r["c"])))
-
-    found, failed = {}, []
-    for i, name in enumerate(names):
-        below = below_counts.get(i, 0)
-        cells = sorted(hist.get(i, []), key=lambda t: t[0])
-        ranks = pending[name]
-        total = below + sum(c for _, c in cells)
-        if not cells or below > ranks[0] or total <= ranks[-1]:
-            failed.append(name)
-            continue
-        picked = {}
-        cum = below
-        j = 0
-        for value, c in cells:
-            nxt = cum + c
-            while j < len(ranks) and ranks[j] < nxt:
-                picked[ranks[j]] = value
-                j += 1
-            cum = nxt
-        found[name] = picked
-    return found, failed
+    found = {name: {} for name in names}
+    before = dict.fromkeys(names, 0)
+    # Values of a slice come before the gap behind it, and NaN after all numbers.
+    for cell in sorted(cells, key=lambda r: (r["sid"], r["begun"], r["raw"] is None, r["raw"] != r["raw"], r["raw"] or 0)):
+        name = names[cell["sid"]]
+        end = before[name] + cell["c"]
+        if cell["raw"] is not None:
+            found[name].update((r, cell["raw"]) for r in pending[name] if before[name] <= r < end)
+        before[name] = end
+    return found
 
 
 def exact_quantiles(
