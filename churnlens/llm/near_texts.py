@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import (
@@ -40,6 +40,9 @@ from churnlens.sources.sinks import materialize
 #: Set sizes a tile spans: from one power of this number to the next.
 _BAND_RATIO = 1.5
 
+#: Bytes of text split into words at once; words take many times their bytes.
+_SLICE_BYTES = 1 << 20
+
 #: What one side of a tile of bitmaps may hold, and one of texts.
 _BITMAP_TILE = (6000, 20_000_000)
 _TEXT_TILE = (1500, 1_000_000)
@@ -117,7 +120,7 @@ def _same_length(maps: list[np.ndarray]) -> np.ndarray:
 
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=_SLICE_BYTES):
             sets = shingle_sets(texts, words)
             keys = [int(mix64(s).sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
             signatures = [slice_signatures(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
@@ -175,14 +178,22 @@ def tile_links(
     return links
 
 
+def _bands(size: Column, percent: int) -> Column:
+    """:func:`size_bands` as a column."""
+    band = F.floor(F.log(size) / F.log(F.lit(_BAND_RATIO)) + 1e-9).cast("int")
+    upper = F.ceil(F.pow(F.lit(_BAND_RATIO), band + 1))
+    return F.when(100 * size >= percent * (upper - 1), F.array(band, band + 1)).otherwise(F.array(band))
+
+
 def _tiles(clusters: DataFrame, percent: int, side: tuple[int, int]) -> DataFrame:
     """``doc_id``, ``side`` and ``tile`` for every tile where a document of ``clusters`` is compared.
 
     ``clusters`` has ``cluster``, ``doc_id`` and ``n_shingles``. A large cluster
     is dealt into blocks, and each two blocks meet in a tile.
     """
-    bands = F.udf(lambda n: size_bands(n, percent), "array<int>")
-    members = materialize(clusters.select("cluster", "doc_id", "n_shingles", F.explode(bands("n_shingles")).alias("band")), "members")
+    members = materialize(
+        clusters.select("cluster", "doc_id", "n_shingles", F.explode(_bands(F.col("n_shingles"), percent)).alias("band")), "members"
+    )
     blocks = members.groupBy("cluster", "band").agg(
         F.greatest(F.ceil(F.count("*") / side[0]), F.ceil(F.sum("n_shingles") / side[1])).cast("int").alias("blocks"),
         F.count("*").alias("n"),
