@@ -2,9 +2,9 @@
 
 Sessions are given by the ``user_session`` key, not derived from gaps. A
 session belongs to the user of its earliest event (lowest user_id on equal
-times). Everything is one partial-aggregated ``groupBy`` on the session key,
-so a hot session is pre-combined on the map side before the shuffle, and
-rows without a session are dropped before it.
+times). Events are partially aggregated before the shuffle, so a hot session
+is pre-combined on the map side, and rows without a session are dropped
+before it.
 """
 
 from __future__ import annotations
@@ -23,11 +23,15 @@ def session_table(valid_events: DataFrame, by: str | None = None) -> DataFrame:
     """One row per session (per period when ``by`` names a period column):
     start, end, minutes, event count and owner."""
     keys = ["user_session"] if by is None else [by, "user_session"]
-    agg = _with_session(valid_events).groupBy(*keys).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.min_by("user_id", F.struct("event_time", "user_id")).alias("owner_user_id"),
+    # Picking the owner needs a sort, so events are first summed up by user, which doesn't.
+    visits = _with_session(valid_events).groupBy(*keys, "user_id").agg(
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count(F.lit(1)).alias("n")
+    )
+    agg = visits.groupBy(*keys).agg(
+        F.min("first_time").alias("session_start"),
+        F.max("last_time").alias("session_end"),
+        F.sum("n").alias("n_events"),
+        F.min_by("user_id", F.struct("first_time", "user_id")).alias("owner_user_id"),
     )
     return agg.withColumn("session_minutes", minutes_between(F.col("session_end"), F.col("session_start")))
 
