@@ -9,7 +9,6 @@ its most toxic words.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -136,9 +135,12 @@ def fit_ratios(toxic: dict[bytes, int], ordinary: dict[bytes, int]) -> LogRatios
 
 
 class WordScorer:
-    """Length-normalised log-likelihood ratio of words, remembered from text to text."""
+    """Length-normalised log-likelihood ratio of words, remembered from text to text.
 
-    def __init__(self, ratios: LogRatios, remember: int = 1_000_000):
+    Make one for each task: a worker process outlives its tasks, and would keep the words.
+    """
+
+    def __init__(self, ratios: LogRatios, remember: int = 300_000):
         self._ratios = ratios
         self._remember = remember
         self._known: dict[bytes, float] = {}
@@ -174,16 +176,11 @@ def fit_logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-@functools.lru_cache(maxsize=2)
-def _scorer(broadcast) -> WordScorer:
-    return WordScorer(broadcast.value)
-
-
 def _with_document_scores(docs: DataFrame, model) -> DataFrame:
     """Add ``word_score`` to rows of ``doc_id`` and ``text``, dropping the text."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(model)
+        scorer = WordScorer(model.value)
         for rows, texts in text_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(scorer.documents(texts))], names=["doc_id", "word_score"]
@@ -263,7 +260,7 @@ def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, most: float = 0.
     slope, offset = model.slope, model.offset
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(shared)
+        scorer = WordScorer(shared.value)
         for rows, texts in text_slices(batches):
             score = 1 / (1 + np.exp(-(scorer.documents(texts) * slope + offset)))
             yield rows.filter(pa.array(score < most))
