@@ -94,14 +94,19 @@ def size_bands(size: int, percent: int) -> list[int]:
 
 
 def slice_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each of the set's fuller slices, in each band where the set is compared."""
+    """One hash for each of the set's fullest slices, in each band where the set is compared.
+
+    A similar set has at most ``100 / percent`` times the shingles, which bounds the slices that differ.
+    """
+    differing = len(shingles) * (100 - percent) // percent
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix64(shingles ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
     found = []
     for band in size_bands(len(shingles), percent):
         begins, marks, left_out = _slices(band, percent)
         cuts = np.concatenate([[0], np.searchsorted(shingles, begins), [len(shingles)]])
         signatures = mix64((sums[cuts[1:]] - sums[cuts[:-1]]) ^ marks)
-        found.append(signatures[np.lexsort((signatures, np.diff(cuts)))[left_out:]])
+        fullest = np.lexsort((signatures, np.diff(cuts)))
+        found.append(signatures[fullest[max(left_out, len(fullest) - differing - 1) :]])
     return np.concatenate(found)
 
 
