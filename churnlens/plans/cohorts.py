@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.config import ALL_MONTH_FILES, Settings
+from churnlens.config import ALL_MONTH_FILES, CLIPPED_COLUMNS, Settings
 from churnlens.functions.features import recency_sentinel
 from churnlens.functions.timeparse import days_between
 from churnlens.operators.cleaning import clean_events
-from churnlens.config import CLIPPED_COLUMNS
 from churnlens.operators.enrich import derive_features, enrich_features, recency_bin
 from churnlens.operators.order_stats import grouped_quantiles
 from churnlens.operators.periods import period_label

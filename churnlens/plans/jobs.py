@@ -28,6 +28,7 @@ from churnlens.operators import rollup as R
 from churnlens.operators import sessions as S
 from churnlens.operators import shap as SH
 from churnlens.operators import trees as TR
+from churnlens.operators.calibration import calibrate_scores
 from churnlens.operators.cleaning import clean_events, quarantine_bad_events
 from churnlens.operators.enrich import apply_caps, approx_caps, caps_table, clip_caps, derive_features, enrich_features
 from churnlens.operators.exports import export_quality_report
@@ -38,7 +39,7 @@ from churnlens.plans import explain as EX
 from churnlens.plans import scoring as SC
 from churnlens.plans import training as TRN
 from churnlens.session import path_exists, work_dir
-from churnlens.sources.events import load_period_events, period_rows, read_events
+from churnlens.sources.events import load_period_events, period_rows, read_event_exports, read_events
 from churnlens.sources.sinks import materialize, write_table
 from churnlens.sources.tables import (
     read_candidate_report,
@@ -297,9 +298,22 @@ def sample_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_train_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test tables, each stored (overwriting), as one long table."""
-    tt = C.build_train_test(_events(spark, data_dir), SETTINGS)
-    train = write_table(tt.train, work_dir(spark, "processed_train"))
-    test = write_table(tt.test, work_dir(spark, "processed_test"))
+    return _stored_train_test(spark, _events(spark, data_dir), "processed")
+
+
+def train_test_from_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The same tables built from a folder of monthly CSV exports, one per period file."""
+    p = SETTINGS.periods
+    names = dict.fromkeys([*p.history, *p.next, *p.test, *p.future])
+    events = read_event_exports(spark, [f"{exports_dir}/{name}" for name in names])
+    # Parsing CSV is slow and the tables need several passes over the log.
+    return _stored_train_test(spark, materialize(events, "event_exports"), "processed_exports")
+
+
+def _stored_train_test(spark: SparkSession, events: DataFrame, name: str) -> DataFrame:
+    tt = C.build_train_test(events, SETTINGS)
+    train = write_table(tt.train, work_dir(spark, f"{name}_train"))
+    test = write_table(tt.test, work_dir(spark, f"{name}_test"))
     cols = ["user_id", *FEATURE_COLUMNS, "churn"]
     return train.select(F.lit("train").alias("split"), *cols).unionByName(
         test.select(F.lit("test").alias("split"), *cols)
@@ -476,6 +490,21 @@ def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- training and the trained model ------------------------------------------
 
 
+def stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """State folder of a stream over the event table of ``data_dir``.
+
+    An event folder keeps its state as files are added, so the next run reads
+    only the new ones. A single file can only be replaced, which starts anew.
+    """
+    path = table_path(data_dir, "shop_events")
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(jpath).isDirectory():
+        return f"{run_dir(spark, data_dir)}/{name}"
+    stamp = f"{fs.makeQualified(jpath).toString()}|{churnlens.__version__}|{SETTINGS!r}"
+    return work_dir(spark, "streams", hashlib.sha1(stamp.encode()).hexdigest()[:16], name)
+
+
 def run_dir(spark: SparkSession, data_dir: str) -> str:
     """Artifact folder of training runs over ``data_dir`` (model, reports, tables).
 
@@ -628,7 +657,7 @@ def train_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """History roll-up maintained by a restartable stream over the event table."""
-    state = f"{run_dir(spark, data_dir)}/stream_user_features"
+    state = stream_dir(spark, data_dir, "stream_user_features")
     return ST_F.stream_user_features(
         spark, table_path(data_dir, "shop_events"), SETTINGS.periods.history, state, SETTINGS.inactive_days
     )
@@ -636,17 +665,22 @@ def stream_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """History session table maintained by a restartable stream."""
-    state = f"{run_dir(spark, data_dir)}/stream_session_durations"
+    state = stream_dir(spark, data_dir, "stream_session_durations")
     return ST_F.stream_session_durations(spark, table_path(data_dir, "shop_events"), SETTINGS.periods.history, state)
 
 
 def stream_churn_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """History cohort labelled as next-month events stream in."""
-    state = f"{run_dir(spark, data_dir)}/stream_churn_labels"
+    state = stream_dir(spark, data_dir, "stream_churn_labels")
     cohort = C.churn_cohort_snapshot(_events(spark, data_dir), SETTINGS)
     return ST_L.stream_churn_labels(cohort, spark, table_path(data_dir, "shop_events"), SETTINGS.periods.next, state)
 
 
+def calibrate_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored test scores turned into the churn rates observed at each score."""
+    return calibrate_scores(_predictions(spark, data_dir))
+
+
 def cohort_retention_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's active users active again 1..5 months later."""
     return C.retention_matrix(_events(spark, data_dir))

@@ -8,6 +8,7 @@ and the dropping of bad times happen in :mod:`churnlens.operators.cleaning`.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,20 +80,48 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return df.select(*cols)
 
 
+def _read_export(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV export as text columns plus ``source_file``, its file name.
+
+    Fields may hold commas, doubled quotes, backslashes, line breaks and outer
+    white space, all kept; an empty field is NULL.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns if c != "source_file"]).withColumn(
+        "source_file", F.lit(name)
+    )
+
+
 def union_event_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """UNION ALL of monthly CSV exports, matched by column name.
 
     Each file is read on its own so that files with reordered columns line
     up; a column missing from one file is NULL for its rows; duplicates stay.
-    A missing file raises.
+    ``source_file`` names each row's export. A missing file raises.
+    """
+    if not paths:
+        raise ValueError("no event files given")
+    frames = [_read_export(spark, p) for p in paths]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_event_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Monthly CSV exports as one event table of the export schema.
+
+    Raises when an export is missing or lacks a required column.
     """
     if not paths:
         raise ValueError("no event files given")
-    frames = [spark.read.option("header", True).csv(p) for p in paths]
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+    return reduce(DataFrame.unionByName, [conform_events(_read_export(spark, p)) for p in paths])
 
 
 def load_period_events(events: DataFrame, files: Iterable[str]) -> DataFrame:

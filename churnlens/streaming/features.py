@@ -10,6 +10,7 @@ latest facts.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.features import recency_sentinel
 from churnlens.functions.timeparse import days_between, minutes_between, parse_event_time, utc_day
 from churnlens.operators.rollup import is_purchase
+from churnlens.sources.sinks import write_table
 from churnlens.streaming.common import batch_writer, latest_versions, read_event_stream, run_to_completion
 
 KEYS = ["kind", "uid", "txt", "day"]
@@ -144,12 +146,17 @@ def stream_user_features(
     spark: SparkSession, source: str, files: Sequence[str], state_dir: str, inactive_days: int | None = 30,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every available event file, then return the current user table."""
+    """Process every available event file, then store and return the current user table.
+
+    Each run stores its table in ``state_dir/user_table/as_of=<microseconds>``;
+    tables of earlier runs stay readable.
+    """
     query = start_fact_stream(
         spark, source, files, f"{state_dir}/checkpoint", f"{state_dir}/changes", USER_KINDS, max_files_per_trigger
     )
     run_to_completion(query)
-    return users_from_facts(current_facts(spark, f"{state_dir}/changes"), inactive_days)
+    users = users_from_facts(current_facts(spark, f"{state_dir}/changes"), inactive_days)
+    return write_table(users, f"{state_dir}/user_table/as_of={time.time_ns() // 1000}")
 
 
 def stream_session_durations(

@@ -1,8 +1,11 @@
 """Readers match columns by name; alignment and imputation behave as documented."""
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from churnlens.operators.align import align_features
 from churnlens.operators.impute import apply_medians, learn_medians
-from churnlens.sources.events import union_event_files
+from churnlens.sources.events import read_event_exports, union_event_files
 
 
 def test_union_matches_by_name(spark, tmp_path):
@@ -26,3 +29,21 @@ def test_median_fill(spark):
     medians = learn_medians(df, ["x"])
     assert medians == {"x": 2.5}
     assert sorted(r["x"] for r in apply_medians(df, medians).collect()) == [1.0, 2.0, 2.5, 3.0, 10.0]
+
+
+def test_exports_keep_odd_text_and_name_their_file(spark, tmp_path):
+    # Made-up exports with reordered columns and awkward text.
+    a, b = tmp_path / "2024-Jul.csv", tmp_path / "2024-Aug.csv"
+    a.write_text('event_time,event_type,user_id,brand\nt1,view,9007199254740993," a\\,""b""\nc "\n')
+    b.write_text('user_id,brand,event_type,event_time\n2,,cart,t2\n2,"",cart,t2\n')
+    rows = read_event_exports(spark, [str(a), str(b)]).select("event_time", "event_type", "user_id", "brand", "source_file")
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ("t1", "view", 9007199254740993, ' a\\,"b"\nc ', "2024-Jul.csv"),
+        ("t2", "cart", 2, None, "2024-Aug.csv"),
+        ("t2", "cart", 2, None, "2024-Aug.csv"),
+    ]
+    with pytest.raises(AnalysisException):
+        read_event_exports(spark, [str(a), str(tmp_path / "2024-Sep.csv")])
+    a.write_text("event_time,user_id\nt1,1\n")
+    with pytest.raises(ValueError):
+        read_event_exports(spark, [str(a)])
