@@ -59,7 +59,7 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     runs = np.zeros(len(hashes), np.uint64)
     for i in range(words):
         factor = mix64(np.array([i + 1], np.uint64))[0] | np.uint64(1)
-        runs[: len(hashes) - i] += hashes[i:] * factor
+        runs[: max(len(hashes) - i, 0)] += hashes[i:] * factor
     runs = mix64(runs)
     sets = []
     for own, end in zip(split, ends.tolist(), strict=True):

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from churnlens.llm.near_texts import drop_near_copies, near_text_components
+from churnlens.llm.near_texts import drop_near_copies, near_text_components, shingle_sets
 from churnlens.llm.near_vectors import near_vector_components
 
 
@@ -48,6 +48,13 @@ def test_text_components_match_all_pairs(spark, odd_docs, words, percent):
     }
 
 
+@pytest.mark.parametrize("text", [b"", b"one", b"two words", b"only three words", b"these are four words"])
+def test_short_text_alone_has_one_shingle(text):
+    alone = shingle_sets([text], 5)[0]
+    assert len(alone) == bool(text)
+    assert np.array_equal(alone, shingle_sets([b"a longer text of seven words here", text], 5)[1])
+
+
 def test_near_copies_leave_one_row(odd_docs, no_docs):
     left = drop_near_copies(odd_docs.union(odd_docs))
     assert left.columns == odd_docs.columns
