@@ -3,8 +3,9 @@
 One model learns the words of toxic documents, the other those of ordinary
 ones, byte by byte. Both back off to the same continuation counts, so that an
 expression neither has seen often is judged alike by both. A word's score is
-the difference of its two log-likelihoods per byte; a document is as toxic as
-its most toxic words.
+the difference of its two log-likelihoods. A document is judged by all of its
+words: by the share that toxic documents use far more often, which also tells
+where no single word is an insult, and by its most toxic words.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from churnlens.llm.common import held_out_fold, lower_words, read_table, text_sl
 
 #: Longest run of bytes, the predicted one included.
 ORDER = 6
-_SHARED_ORDER = 2  # up to this order both classes use the same counts
-_DISCOUNT = 0.75
+_SHARED_ORDER = 1  # up to this order both classes use the same counts
+_DISCOUNT = 4.0  # what a class has seen no more often says nothing about it
 _TOP_WORDS = 2
+_MARKED = 3.0  # log-likelihood ratio from which a word counts as typical of toxic documents
 
 
 def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +124,8 @@ def fit_ratios(toxic: dict[bytes, int], ordinary: dict[bytes, int]) -> LogRatios
             count = np.zeros(len(keys))
             count[np.searchsorted(keys, found)] = n
             total = np.bincount(of_context, count, len(contexts))
-            kinds = np.bincount(of_context, count > 0, len(contexts))
-            weight = np.where(total > 0, _DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+            held_back = np.bincount(of_context, np.minimum(count, _DISCOUNT), len(contexts))
+            weight = np.where(total > 0, held_back / np.maximum(total, 1), 1.0)
             seen = np.maximum(count - _DISCOUNT, 0) / np.maximum(total, 1)[of_context]
             probabilities.append(seen + weight[of_context] * shorter[below])
             weights.append(weight)
@@ -135,7 +137,7 @@ def fit_ratios(toxic: dict[bytes, int], ordinary: dict[bytes, int]) -> LogRatios
 
 
 class WordScorer:
-    """Length-normalised log-likelihood ratio of words, remembered from text to text.
+    """Log-likelihood ratios of words, remembered from text to text.
 
     Make one for each task: a worker process outlives its tasks, and would keep the words.
     """
@@ -144,60 +146,88 @@ class WordScorer:
         self._ratios = ratios
         self._remember = remember
         self._known: dict[bytes, float] = {}
+        self._marked: set[bytes] = set()
 
     def documents(self, texts: list[bytes]) -> np.ndarray:
-        """Mean score of each text's highest words; 0 stands in for missing words."""
-        texts_words = [set(lower_words(t)) for t in texts]
-        known = self._known
+        """Two columns: the log of the share of marked words, and the mean of the highest scores per byte.
+
+        The share counts every word of the text and is damped for short texts;
+        0 stands in for missing words.
+        """
+        texts_words = [lower_words(t) for t in texts]
+        distinct = [set(words) for words in texts_words]
+        known, marked = self._known, self._marked
         if len(known) > self._remember:
             known.clear()
-        new = list(set().union(*texts_words).difference(known))
+            marked.clear()
+        new = list(set().union(*distinct).difference(known))
         if new:
             grams, owner = _positions(new)
             sums = np.bincount(owner, self._ratios.of(grams), len(new))
             lengths = np.fromiter(map(len, new), float, len(new)) + 1
             known.update(zip(new, (sums / lengths).tolist(), strict=True))
-        none = [0.0] * _TOP_WORDS
-        tops = [sorted(map(known.__getitem__, words))[-_TOP_WORDS:] if words else none for words in texts_words]
-        return np.array([sum(t) / _TOP_WORDS for t in tops])
+            marked.update(new[i] for i in np.flatnonzero(sums > _MARKED))
+        shares = [(sum(map(marked.__contains__, words)) + 0.2) / (len(words) + 100) for words in texts_words]
+        tops = [sum(sorted(map(known.__getitem__, words))[-_TOP_WORDS:]) / _TOP_WORDS for words in distinct]
+        return np.stack([np.log(shares), np.array(tops, float)], axis=1) if texts else np.empty((0, 2))
 
 
-def fit_logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn scores into probabilities."""
-    if not len(x) or y.min() == y.max():
-        return 4.0, -8.0
-    design = np.stack([x, np.ones_like(x)], axis=1)
-    beta = np.zeros(2)
+def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of the columns of ``x`` and an offset, by Newton steps that are halved until they help."""
+    design = np.column_stack([x, np.ones(len(x))])
+    beta = np.zeros(design.shape[1])
+
+    def loss(beta: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * y) * (design @ beta)).sum() + 0.005 * beta @ beta
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
         gradient = design.T @ (y - p) - 0.01 * beta
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
-        beta = beta + np.linalg.solve(hessian, gradient)
-    return float(beta[0]), float(beta[1])
+        hessian = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(len(beta))
+        step = np.linalg.solve(hessian, gradient)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta = beta + step
+    return beta
+
+
+def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+    """Weights of both document scores and an offset, which turn them into the log-odds of being toxic.
+
+    Where only some toxic documents have words that stand out, a weight on
+    these hides the others. So the share of marked words is also tried alone,
+    and the curve with fewer errors is kept.
+    """
+    if not len(x) or y.min() == y.max():
+        return 0.0, 4.0, -8.0
+    share, offset = _fit_logistic(x[:, :1], y)
+    curves = [_fit_logistic(x, y), np.array([share, 0.0, offset])]
+    errors = [np.sum((x @ c[:2] + c[2] >= 0) != (y > 0)) for c in curves]
+    return tuple(curves[int(np.argmin(errors))].tolist())
 
 
 def _with_document_scores(docs: DataFrame, model) -> DataFrame:
-    """Add ``word_score`` to rows of ``doc_id`` and ``text``, dropping the text."""
+    """Add ``marked_share`` and ``top_words`` to rows of ``doc_id`` and ``text``, dropping the text."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = WordScorer(model.value)
         for rows, texts in text_slices(batches):
+            marked_share, top_words = scorer.documents(texts).T
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(scorer.documents(texts))], names=["doc_id", "word_score"]
+                [rows.column("doc_id"), pa.array(marked_share), pa.array(top_words)], names=["doc_id", "marked_share", "top_words"]
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).mapInArrow(
-        score, "doc_id long, word_score double"
+        score, "doc_id long, marked_share double, top_words double"
     )
 
 
 @dataclass
 class ToxicityModel:
-    """Fitted models, and the curve from a document's score to a probability."""
+    """Fitted models, and the curve from a document's two scores to a probability."""
 
     ratios: LogRatios
-    slope: float
-    offset: float
+    curve: tuple[float, float, float]
 
 
 def sample_labels(labels: DataFrame, column: str, per_class: int) -> DataFrame:
@@ -240,8 +270,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> T
     ratios = fit_ratios(tables[1], tables[0])
     model = docs.sparkSession.sparkContext.broadcast(ratios)
     scored = _with_document_scores(sample.where(for_curve), model).join(F.broadcast(picked), "doc_id").toPandas()
-    slope, offset = fit_logistic_curve(scored["word_score"].to_numpy(float), scored["label"].to_numpy(float))
-    return ToxicityModel(ratios, slope, offset)
+    curve = fit_curve(scored[["marked_share", "top_words"]].to_numpy(float), scored["label"].to_numpy(float))
+    return ToxicityModel(ratios, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -250,19 +280,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A NULL or empty text has no toxic words; rows with equal ids are scored one by one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.ratios)
-    odds = F.col("word_score") * model.slope + model.offset
+    of_share, of_top, offset = model.curve
+    odds = F.col("marked_share") * of_share + F.col("top_words") * of_top + offset
     return _with_document_scores(docs, shared).select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, most: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose toxicity stays below ``most``, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model.ratios)
-    slope, offset = model.slope, model.offset
+    *weights, offset = model.curve
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = WordScorer(shared.value)
         for rows, texts in text_slices(batches):
-            score = 1 / (1 + np.exp(-(scorer.documents(texts) * slope + offset)))
+            score = 1 / (1 + np.exp(-(scorer.documents(texts) @ np.array(weights) + offset)))
             yield rows.filter(pa.array(score < most))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -38,6 +38,27 @@ def test_toxicity_on_held_out_rows(labelled, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
 
+def test_toxicity_without_insults(spark):
+    """Toxic documents that share only the start of a few words, never a whole word."""
+    pick = random.Random(6)
+
+    def word(start: str = "") -> str:
+        return start + "".join(pick.choice(["an", "er", "ti", "on", "sh", "ly", "mo", "ka"]) for _ in range(pick.randrange(2, 6)))
+
+    # Made-up texts: three of a hundred words start alike in toxic ones, and one in a thousand elsewhere.
+    rows = []
+    for i in range(900):
+        toxic = i % 3 == 0
+        words = [word("gruxel" if pick.random() < 0.001 else "") for _ in range(97)] + [word("gruxel" if toxic else "") for _ in range(3)]
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    train, rest = docs.where("doc_id < 600"), docs.where("doc_id >= 600")
+    model = toxicity.fit_toxicity(train.select("doc_id", "text"), train.select("doc_id", "toxic"))
+    found = {r["doc_id"] for r in toxicity.score_toxicity(rest, model).where("score >= 0.5").collect()}
+    assert sum(i in found for i in range(600, 900, 3)) >= 95
+    assert sum(i % 3 > 0 for i in found) <= 5
+
+
 def test_quality_on_held_out_rows(labelled, odd_docs, no_docs):
     docs = labelled.selectExpr("doc_id", "shouted AS text", "1 - toxic AS quality")
     train, rest = docs.where("doc_id < 200"), docs.where("doc_id >= 200")
