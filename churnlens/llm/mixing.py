@@ -3,7 +3,8 @@
 Each source gets a share of the mix's words. A source whose target exceeds its
 size gives every document once for certain; the rest of the target is filled
 with a sample of fixed size: documents are ranked by random odds divided by
-their inclusion odds and taken in that order until the words are reached.
+their inclusion odds and taken in that order. One that doesn't fit in what is
+left of the target is passed over, until no document further down fits.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from churnlens.sources.sinks import materialize
 #: Slices of the ranking whose words are summed before single documents are looked at.
 _SLICES = 4096
 
+_PLACE = "struct<u:double,size:bigint>"
+
 
 def word_count(column: str = "text") -> Column:
     """Number of runs of characters other than white space."""
@@ -70,61 +73,31 @@ def sampling_plan(
     """One row per source that says which documents the mix takes, and how often.
 
     ``sizes`` has ``source``, ``size`` and ``u``, the document's random number.
-    Documents up to (``last_u``, ``last_size``) in the ranking are sampled, and
-    one more, (``extra_u``, ``extra_size``), whose size best closes the gap to
-    the target. Rows equal in id and size are taken together.
+    ``parts`` are stretches of the ranking, each with the size up to which its
+    documents are sampled. One more, (``extra_u``, ``extra_size``), is added if
+    its size brings the words closer to the target. Rows equal in id and size
+    are taken together.
     """
     targets = source_targets(sizes, weights, share, most_copies)
     targets = targets.withColumn(
         "copies", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     ).withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size"))
-    targets = materialize(
-        # Every document of a source has the same inclusion odds.
-        targets.withColumn("p", F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0)), "mix"
-    )
-    ranked = (
-        sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
-        .drop(targets["source"])
-        .where("p > 0 AND size > 0")
-        # Random odds over inclusion odds; slices follow the same order.
-        .withColumn("rank", F.col("u") / (1 - F.col("u")) * (1 - F.col("p")) / F.col("p"))
-        .withColumn("slice", F.floor(F.col("u") * _SLICES))
-    )
-    by_slice = Window.partitionBy("source").orderBy("slice")
-    slices = (
-        ranked.groupBy("source", "slice", "rest")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("before", F.sum("words").over(by_slice) - F.col("words"))
-    )
-    # The slice in which the words run out; only its documents are ordered one by one.
-    edge = slices.where("before <= rest AND before + words > rest").select(
-        F.col("source").alias("edge_source"), F.col("slice").alias("edge"), "before"
-    )
-    one_by_one = Window.partitionBy("source").orderBy("rank", "size")
-    taken = (
-        ranked.join(edge, F.col("source").eqNullSafe(F.col("edge_source")) & (F.col("slice") == F.col("edge")))
-        .withColumn("words", F.col("before") + F.sum("size").over(one_by_one))
-        .withColumn("fits", F.col("words") <= F.col("rest"))
-        .groupBy("edge_source", "edge", "before")
-        .agg(
-            F.max(F.when(F.col("fits"), F.struct("u", "size"))).alias("last"),
-            F.max(F.when(F.col("fits"), F.col("words"))).alias("words"),
-        )
-    )
+    # Every document of a source has the same inclusion odds.
+    targets = targets.withColumn("p", F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0))
     cut = materialize(
-        targets.join(taken, F.col("source").eqNullSafe(F.col("edge_source")), "left").select(
-            "source", "source_size", "target", "copies",
-            # With no document of the edge slice taken, the ranking ends where that slice begins.
-            F.coalesce("last.u", F.col("edge") / float(_SLICES), F.lit(0.0)).alias("last_u"),
-            F.coalesce("last.size", F.lit(-1)).alias("last_size"),
-            (F.col("rest") - F.coalesce("words", "before", F.lit(0))).alias("gap"),
+        targets.select(
+            "source", "source_size", "target", "copies", "p", F.col("rest").alias("gap"),
+            _place(F.lit(-1.0), F.lit(0)).alias("begin"),
+            F.array().cast(f"array<struct<begin:{_PLACE},end:{_PLACE},most:double>>").alias("parts"),
         ),
         "mix",
     )
+    while not cut.where(F.col("begin.u") < 1).isEmpty():
+        cut = materialize(_next_part(sizes, cut), "mix")
     open_rows = (
         sizes.join(cut, sizes["source"].eqNullSafe(cut["source"]))
         .drop(cut["source"])
-        .where(~_ranked_before() & (F.abs(F.col("size") - F.col("gap")) < F.col("gap")))
+        .where(~_sampled() & (F.abs(F.col("size") - F.col("gap")) < F.col("gap")))
         .select("source", "u", "size", F.abs(F.col("size") - F.col("gap")).alias("off"))
     )
     nearest = open_rows.groupBy(F.col("source").alias("near")).agg(F.min("off").alias("least"))
@@ -137,20 +110,78 @@ def sampling_plan(
     )
     return materialize(
         cut.join(extra, F.col("source").eqNullSafe(F.col("near")), "left").select(
-            F.col("source").alias("plan_source"), "source_size", "target", "copies", "last_u", "last_size",
+            F.col("source").alias("plan_source"), "source_size", "target", "copies", "parts",
             F.col("extra.u").alias("extra_u"), F.col("extra.size").alias("extra_size"),
         ),
         "mix",
     )
 
 
-def _ranked_before() -> Column:
-    return (F.col("u") < F.col("last_u")) | ((F.col("u") == F.col("last_u")) & (F.col("size") <= F.col("last_size")))
+def _next_part(sizes: DataFrame, cut: DataFrame) -> DataFrame:
+    """Go on from ``begin`` to the first document that doesn't fit in the gap, leaving out all larger than the gap.
+
+    The gap only shrinks, so what is left out once never fits later.
+    """
+    ranked = (
+        sizes.join(F.broadcast(cut.select(F.col("source").alias("of"), "p", "gap", "begin")), F.col("source").eqNullSafe(F.col("of")))
+        .where((F.col("p") > 0) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (_place() > F.col("begin")))
+        # Random odds over inclusion odds; slices follow the same order.
+        .withColumn("rank", F.col("u") / (1 - F.col("u")) * (1 - F.col("p")) / F.col("p"))
+        .withColumn("slice", F.floor(F.col("u") * _SLICES))
+    )
+    by_slice = Window.partitionBy("source").orderBy("slice")
+    slices = (
+        ranked.groupBy("source", "slice", "gap")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("before", F.sum("words").over(by_slice) - F.col("words"))
+        # The slice in which the words run out; only its documents are ordered one by one.
+        .withColumn("is_edge", (F.col("before") <= F.col("gap")) & (F.col("before") + F.col("words") > F.col("gap")))
+        .groupBy(F.col("source").alias("edge_source"))
+        .agg(
+            F.sum("words").alias("all_words"),
+            F.max(F.when(F.col("is_edge"), F.col("slice"))).alias("edge"),
+            F.max(F.when(F.col("is_edge"), F.col("before"))).alias("before"),
+        )
+    )
+    slices = materialize(slices, "mix")
+    one_by_one = Window.partitionBy("source").orderBy("rank", "u", "size")
+    ends = (
+        ranked.join(F.broadcast(slices), F.col("source").eqNullSafe(F.col("edge_source")) & (F.col("slice") == F.col("edge")))
+        .withColumn("words", F.col("before") + F.sum("size").over(one_by_one))
+        .withColumn("fits", F.col("words") <= F.col("gap"))
+        .groupBy(F.col("source").alias("end_source"))
+        .agg(
+            F.min(F.when(~F.col("fits"), _place())).alias("end"),
+            F.max(F.when(F.col("fits"), F.col("words"))).alias("words"),
+        )
+    )
+    # Where everything fits, or nothing is left, the ranking is through.
+    end = F.coalesce("end", _place(F.lit(2.0), F.lit(0)))
+    taken = F.when(F.col("edge").isNull(), F.coalesce("all_words", F.lit(0))).otherwise(F.coalesce("words", "before"))
+    part = F.struct("begin", end.alias("end"), F.col("gap").cast("double").alias("most"))
+    return (
+        cut.join(slices, F.col("source").eqNullSafe(F.col("edge_source")), "left")
+        .join(ends, F.col("source").eqNullSafe(F.col("end_source")) & F.col("end").isNotNull(), "left")
+        .select(
+            "source", "source_size", "target", "copies", "p", (F.col("gap") - taken).alias("gap"), end.alias("begin"),
+            F.when(taken > 0, F.concat("parts", F.array(part))).otherwise(F.col("parts")).alias("parts"),
+        )
+    )
+
+
+def _place(u: Column | None = None, size: Column | None = None) -> Column:
+    """Where a document stands in its source's ranking."""
+    u, size = F.col("u") if u is None else u, F.col("size") if size is None else size
+    return F.struct(u.cast("double").alias("u"), size.cast("long").alias("size"))
+
+
+def _sampled() -> Column:
+    return F.exists("parts", lambda x: (_place() > x["begin"]) & (_place() < x["end"]) & (F.col("size") <= x["most"]))
 
 
 def _times() -> Column:
     extra = (F.col("u") == F.col("extra_u")) & (F.col("size") == F.col("extra_size"))
-    return (F.col("copies") + F.when(_ranked_before() | F.coalesce(extra, F.lit(False)), 1).otherwise(0)).cast("int")
+    return (F.col("copies") + F.when(_sampled() | F.coalesce(extra, F.lit(False)), 1).otherwise(0)).cast("int")
 
 
 def sized(docs: DataFrame, seed: int = 0) -> DataFrame:

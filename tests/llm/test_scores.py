@@ -124,6 +124,19 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert mixing.mix_table(odd_docs).count() == odd_docs.count() and mixing.mix_table(no_docs).count() == 0
 
 
+def test_mix_passes_over_a_long_document(spark):
+    """Half of each source is wanted; one of its documents is nearly as long as all others together."""
+    pick = random.Random(7)
+    rows = [(i, "w " * (20_000 if i < 20 else pick.randrange(80, 120)), f"s{i % 20}") for i in range(5020)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = {}
+    for r in mixing.mix_table(docs, weights=(1,), share=0.5).collect():
+        own = words.setdefault((r["target"], r["source_size"]), [0])
+        own[0] += r["taken"]
+    assert len(words) == 20
+    assert max(abs(own[0] - target) for (target, _), own in words.items()) <= 60
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages of a host that marks its parts with plain containers.
     page = (
