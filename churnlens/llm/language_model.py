@@ -203,10 +203,11 @@ def fit_runs(runs: DataFrame) -> DataFrame:
 
     Runs with the same last two context bytes lie in one partition: their
     longer contexts are weighted there, in two passes around the small top of
-    the tree.
+    the tree. Each pass deals them out anew, as a stored file may be read in
+    several parts; ``runs`` is read twice and should be stored.
     """
     near = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * _TOP)) - 1))
-    dealt = materialize(runs.repartition(near), "runs")
+    dealt = runs.repartition(near)
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         table = pa.Table.from_batches(list(batches), pa.schema([("key", pa.int64()), ("n", pa.int64())]))
@@ -218,7 +219,6 @@ def fit_runs(runs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pandas(weigh_contexts(keys, counts)[1], preserve_index=False)
 
     top = dealt.select("key", "n").mapInArrow(tops, "key long, zeros double, ones double, below double")
-    # A file may be read in several parts; equal nodes are then weighted as one.
     levels = weigh_top(top.toPandas())
 
     def values(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

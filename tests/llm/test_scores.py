@@ -82,6 +82,24 @@ def test_language_model_splits_and_learns(labelled, odd_docs):
     assert {r["doc_id"]: r["n_tokens"] for r in odd} == {0: 13, 1: 13, 2: 1, 3: 1, 4: 1, 5: 2, 6: 9, 7: 3002}
 
 
+def test_language_model_does_not_depend_on_file_splits(spark):
+    pick = random.Random(8)
+    keys = {int.from_bytes(bytes(pick.choice(b"abcd") for _ in range(6)), "big") for _ in range(6000)}
+    runs = spark.createDataFrame([(k, pick.randrange(1, 9)) for k in sorted(keys)], "key long, n long")
+    whole = dict(map(tuple, language_model.fit_runs(runs).collect()))
+    # Stored files get many row groups, each read by a task of its own.
+    small = {"parquet.block.size": "2048", "parquet.page.size": "512", "spark.sql.files.maxPartitionBytes": "2048", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        split = dict(map(tuple, language_model.fit_runs(runs).collect()))
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert split == pytest.approx(whole)
+
+
 def test_fingerprints(odd_docs, no_docs):
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(odd_docs).collect()}
     assert rows[0]["prints"] == rows[1]["prints"] and rows[0]["prints"] and rows[3]["prints"] == []
