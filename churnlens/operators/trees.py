@@ -1,21 +1,16 @@
-"""Scoring with a stored boosted-tree model, compiled to a Spark expression.
+"""Stored boosted-tree models: node tables and how their nodes are read.
 
 The model table (one row per tree node) has a fixed, small size that does
-not grow with the data, so it is read once on the driver and turned into a
-nested ``CASE WHEN`` column expression per tree. Scoring then runs inside
-whole-stage generated code on the executors, with no Python in the loop.
+not grow with the data, so it is read once on the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.arith import sigmoid
-
 
 @dataclass(frozen=True)
 class Node:
@@ -92,6 +87,22 @@ def resolve(tree: Tree, node_id: int, features: set[str] | None = None) -> Step:
     )
 
 
+#: Layout of a stored model: one row per node.
+NODE_SCHEMA = (
+    "tree_id int, node_id int, left_child int, right_child int, feature string, threshold double, "
+    "missing_go_left boolean, leaf_value double, cover double, gain double, tree_weight double"
+)
+
+
+def node_rows(trees: list[Tree]) -> list[tuple]:
+    """Rows of the stored layout."""
+    return [
+        (t.tree_id, n.node_id, n.left, n.right, n.feature, n.threshold, n.missing_left, n.leaf_value, n.cover, n.gain, t.weight)
+        for t in trees
+        for n in t.nodes.values()
+    ]
+
+
 def load_trees(tree_table: DataFrame) -> list[Tree]:
     """Read a node table (tree_id, node_id, left_child, right_child, feature,
     threshold, missing_go_left, leaf_value, cover, gain, tree_weight).
@@ -118,36 +129,6 @@ def load_trees(tree_table: DataFrame) -> list[Tree]:
     return [Tree(t, weights[t], by_tree[t]) for t in sorted(by_tree)]
 
 
-def _node_expr(tree: Tree, node_id: int, features: set[str] | None, depth: int = 0) -> Column:
-    step = resolve(tree, node_id, features)
-    if depth > len(tree.nodes):
-        raise ValueError(f"tree {tree.tree_id} has a cycle at node {node_id}")
-    if step.kind == "leaf":
-        return F.lit(step.value)
-    parts = [_node_expr(tree, c, features, depth + 1) for c in step.children]
-    if step.kind == "pass":
-        return parts[0]
-    mixed = F.lit(step.weights[0]) * parts[0] + F.lit(step.weights[1]) * parts[1]
-    if step.kind == "mix":
-        return mixed
-    x = F.col(step.feature)
-    left, right = parts
-    missing = mixed if step.missing_left is None else (left if step.missing_left else right)
-    return F.when(x.isNull(), missing).when(x <= F.lit(step.threshold), left).otherwise(right)
-
-
-def margin_expr(trees: list[Tree], features: set[str] | None = None) -> Column:
-    """Sum over trees of tree_weight * leaf value reached, as one column."""
-    terms = [F.lit(t.weight) * _node_expr(t, 0, features) for t in trees if 0 in t.nodes]
-    return reduce(lambda a, b: a + b, terms) if terms else F.lit(0.0)
-
-
-def score_with_trees(users: DataFrame, trees: list[Tree], key: str = "user_id") -> DataFrame:
-    """key, margin, churn_proba for every row of ``users``."""
-    margin = margin_expr(trees, set(users.columns))
-    return users.select(key, margin.alias("margin")).withColumn("churn_proba", sigmoid(F.col("margin")))
-
-
 def split_gain_importances(tree_table: DataFrame, features: DataFrame) -> DataFrame:
     """feature, importance, rank: mean split gain per feature, normalised.
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.forest import score_with_trees
 from churnlens.operators.shap import shap_values
-from churnlens.operators.trees import Tree, score_with_trees
+from churnlens.operators.trees import Tree
 
 
 def long_feature_values(users: DataFrame, features: Sequence[str], key: str = "user_id") -> DataFrame:
@@ -24,7 +25,7 @@ def explain_top_users(
 ) -> DataFrame:
     """rank, user_id, churn_proba, feature_rank, feature, value, shap_value.
 
-    Scores everyone with the compiled tree expression, keeps the top ``n``
+    Scores everyone, keeps the top ``n``
     (a top-n, no global sort), and runs the SHAP kernel on those rows only.
     """
     scored = score_with_trees(enriched, list(trees), key)

@@ -18,6 +18,7 @@ import churnlens
 from churnlens.config import CLIPPED_COLUMNS, FEATURE_COLUMNS, Settings
 from churnlens.operators import align as AL
 from churnlens.operators import drift as DR
+from churnlens.operators import forest as FO
 from churnlens.operators import impute as IM
 from churnlens.operators import labels as L
 from churnlens.operators import linear as LIN
@@ -430,7 +431,7 @@ def score_users_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_users_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin and churn probability of every history user under the stored tree model."""
     enriched, _ = enrich_features(stored_history_users(spark, data_dir), SETTINGS.clip_quantile)
-    return TR.score_with_trees(enriched, TR.load_trees(read_gbt_trees(spark, data_dir)))
+    return FO.score_with_trees(enriched, TR.load_trees(read_gbt_trees(spark, data_dir)))
 
 
 def feature_importances_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,7 +472,7 @@ def evaluate_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = materialize(C.test_cohort_snapshot(_events(spark, data_dir), SETTINGS), "test_cohort")
     test, _caps = enrich_features(cohort, SETTINGS.clip_quantile)
     trees = TR.load_trees(read_gbt_trees(spark, data_dir))
-    scored = TR.score_with_trees(test, trees).join(test.select("user_id", "churn"), "user_id")
+    scored = FO.score_with_trees(test, trees).join(test.select("user_id", "churn"), "user_id")
     scored = materialize(scored, "saved_model_scores")
     return M.holdout_metrics(scored, STORED_BEST_THRESHOLD, "future", label="churn")
 
@@ -530,7 +531,7 @@ def _cached_fit(spark: SparkSession, data_dir: str):
     root = f"{run_dir(spark, data_dir)}/fits"
 
     def fit(rows: DataFrame, candidate, features, tag: str):
-        params = hashlib.sha1(repr((sorted(candidate.params.items()), candidate.weighted, list(features))).encode())
+        params = hashlib.sha1(f"{MD.settings_key(candidate)}|{list(features)}".encode())
         path = f"{root}/{candidate.name}_{tag}_{params.hexdigest()[:12]}"
         if path_exists(spark, f"{path}/meta"):
             return MD.load_model(path)
@@ -587,8 +588,14 @@ def refit_winner_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores before saving and after reloading the stored model."""
-    model, test, out = _trained(spark, data_dir)
+    """Scores of the winner as fitted, and after storing and reloading it.
+
+    The stored model has been through a file already, so the winner is fitted
+    again on the same rows and compared while it is still in memory.
+    """
+    stored, test, out = _trained(spark, data_dir)
+    train = spark.read.parquet(f"{out}/processed_train")
+    model = MD.fit_candidate(train, TRN.candidate_by_name(stored.name), stored.features)
     return SC.save_reload_scores(model, test, f"{out}/model_copy")
 
 
@@ -632,7 +639,7 @@ def explain_fitted_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _test, out = _trained(spark, data_dir)
     train = spark.read.parquet(f"{out}/processed_train")
     user_id = train.agg(F.min("user_id")).first()[0]
-    return SC.explain_model(model, train, user_id, f"{out}/model")
+    return SC.explain_model(model, train, user_id)
 
 
 def train_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:

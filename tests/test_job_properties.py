@@ -115,7 +115,7 @@ def test_evaluate_saved_model_matches_train_test_path(spark, small_dir):
     got = tuple(jobs.evaluate_saved_model_job(spark, small_dir).first())
     tt = C.build_train_test(jobs._events(spark, small_dir), jobs.SETTINGS, flip=False)
     trees = load_trees(read_gbt_trees(spark, small_dir))
-    from churnlens.operators.trees import score_with_trees
+    from churnlens.operators.forest import score_with_trees
 
     scored = score_with_trees(tt.test, trees).join(tt.test.select("user_id", "churn"), "user_id")
     expected = tuple(M.holdout_metrics(scored, 0.10, "future", label="churn").first())
