@@ -74,6 +74,10 @@ class Periods:
     future: tuple[str, ...] = (FUTURE_FILE,)
 
 
+#: Training up to the newest export, which nothing follows yet.
+NEWEST_MONTH = Periods(ALL_MONTH_FILES[1:-1], ALL_MONTH_FILES[-1:], ALL_MONTH_FILES[-1:], ())
+
+
 @dataclass(frozen=True)
 class Settings:
     """Feature, label and sampling knobs shared by the training jobs."""

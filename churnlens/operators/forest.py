@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.arith import sigmoid
+from churnlens.functions.arith import nan_to_null, sigmoid
 from churnlens.operators.trees import Step, Tree, resolve
 
 #: Row and tree pairs that walk at once.
@@ -32,10 +32,11 @@ class FlatForest:
 
     Where a node has no usable test, or none for a NULL, both its children count
     by their share of cover: each becomes a tree of its own that only rows on the
-    way to it enter.
+    way to it enter. With ``skip_gaps``, a row that meets a missing child, test or
+    leaf value gets NaN instead.
     """
 
-    def __init__(self, trees: Sequence[Tree], features: Sequence[str]):
+    def __init__(self, trees: Sequence[Tree], features: Sequence[str], skip_gaps: bool = False):
         self.features = list(features)
         self._index = {f: i for i, f in enumerate(self.features)}
         self._nodes: list[tuple[int, float, int, int, int, float]] = []  # feature, threshold, left, right, on NULL, value
@@ -44,7 +45,7 @@ class FlatForest:
             todo = [(tree.weight, (), 0)] if 0 in tree.nodes else []
             while todo:
                 weight, way, start = todo.pop()
-                roots.append(self._add(tree, weight, way, start, todo))
+                roots.append(self._add_whole(tree, 0) if skip_gaps else self._add(tree, weight, way, start, todo))
         # Deepest trees first: on each level, those still walking are the first columns.
         roots.sort(reverse=True)
         self.depths = np.array([d for d, _ in roots], np.int64)
@@ -68,6 +69,19 @@ class FlatForest:
         self._nodes.append((self._index[step.feature], step.threshold, left, right, on_null, 0.0))
         return len(self._nodes) - 1
 
+    def _add_whole(self, tree: Tree, node_id: int | None, depth: int = 0) -> tuple[int, int]:
+        """Add a subtree in which every gap is a leaf of NaN; returns depth and root."""
+        node = tree.nodes.get(node_id)
+        if depth > len(tree.nodes):
+            raise ValueError(f"tree {tree.tree_id} has a cycle at node {node_id}")
+        if node is not None and node.leaf_value is not None:
+            return 0, self._leaf(tree.weight * node.leaf_value)
+        if node is None or node.feature not in self._index or node.threshold is None:
+            return 0, self._leaf(np.nan)
+        (a, left), (b, right) = (self._add_whole(tree, c, depth + 1) for c in (node.left, node.right))
+        step = Step("split", feature=node.feature, threshold=node.threshold, missing_left=bool(node.missing_left))
+        return 1 + max(a, b), self._split(step, left, right, right)
+
     def _add(self, tree: Tree, weight: float, way: tuple, start: int, todo: list) -> tuple[int, int]:
         """Add the subtree at ``start`` behind the splits on the ``way`` to it; returns depth and root."""
         known = set(self.features)
@@ -111,12 +125,15 @@ class FlatForest:
         return out
 
 
-def score_with_trees(users: DataFrame, trees: Sequence[Tree], key: str = "user_id") -> DataFrame:
-    """``key``, ``margin`` and ``churn_proba`` of every row of ``users``."""
+def score_with_trees(users: DataFrame, trees: Sequence[Tree], key: str = "user_id", skip_gaps: bool = False) -> DataFrame:
+    """``key``, ``margin`` and ``churn_proba`` of every row of ``users``.
+
+    Gaps in the model are averaged over, or give NULL with ``skip_gaps``.
+    """
     tested = {n.feature for t in trees for n in t.nodes.values() if n.feature is not None}
     features = [c for c in users.columns if c in tested]
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    forest = users.sparkSession.sparkContext.broadcast(FlatForest(trees, features))
+    forest = users.sparkSession.sparkContext.broadcast(FlatForest(trees, features, skip_gaps))
     kind = users.schema[key].dataType.simpleString()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,4 +143,5 @@ def score_with_trees(users: DataFrame, trees: Sequence[Tree], key: str = "user_i
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(forest.value.margins(values))], names=[key, "margin"])
 
     inputs = users.select(key, *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)])
-    return inputs.mapInArrow(walk, f"`{key}` {kind}, margin double").withColumn("churn_proba", sigmoid(F.col("margin")))
+    margins = inputs.mapInArrow(walk, f"`{key}` {kind}, margin double").withColumn("margin", nan_to_null(F.col("margin")))
+    return margins.withColumn("churn_proba", sigmoid(F.col("margin")))

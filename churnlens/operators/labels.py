@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.features import label_rule
 
-INACTIVITY_SOURCE = "synthetic_inactive_days>{threshold}"
 
 
 def active_cohort(users: DataFrame, window_days: float | None = 14) -> DataFrame:
@@ -39,11 +38,12 @@ def label_by_inactivity(users: DataFrame, threshold: float = 30) -> DataFrame:
     """Append ``churn`` = days_since_last_visit > threshold, and the label source."""
     return users.withColumn(
         "churn", (F.col("days_since_last_visit") > F.lit(float(threshold))).cast("int")
-    ).withColumn("labels_source", F.lit(INACTIVITY_SOURCE.format(threshold=_fmt(threshold))))
+    ).withColumn("labels_source", F.lit(inactivity_source(threshold)))
 
 
-def _fmt(x: float) -> str:
-    return str(int(x)) if float(x).is_integer() else str(x)
+def inactivity_source(threshold: float) -> str:
+    """How reports name labels made by :func:`label_by_inactivity`."""
+    return f"synthetic_inactive_days>{threshold:g}"
 
 
 def label_by_rule(users: DataFrame) -> DataFrame:

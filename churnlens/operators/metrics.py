@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.ordering import running_sums
@@ -70,7 +70,8 @@ def average_precision(scored: DataFrame, score: str = "churn_proba", label: str
     )
 
 
-def _f1(tp, fp, fn):
+def f1(tp: Column, fp: Column, fn: Column) -> Column:
+    """F1 from counts; 0 when there is nothing to find and nothing was flagged."""
     denom = 2 * tp + fp + fn
     return F.when(denom > 0, (2.0 * tp) / denom.cast("double")).otherwise(F.lit(0.0))
 
@@ -86,11 +87,11 @@ def f1_at_threshold(
         F.count_if(~pred & (F.col(label) == 1)).alias("fn"),
     )
     return agg.select(
-        F.lit(float(threshold)).alias("threshold"), "tp", "fp", "fn", _f1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1")
+        F.lit(float(threshold)).alias("threshold"), "tp", "fp", "fn", f1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1")
     )
 
 
-def _grid_level(score_col):
+def grid_level(score_col):
     """Number of grid thresholds k/20 that a score reaches (0..19)."""
     k = F.floor(score_col * GRID_STEPS).cast("int")
     k = F.when((k + 1) / F.lit(float(GRID_STEPS)) <= score_col, k + 1).otherwise(k)
@@ -105,7 +106,7 @@ def threshold_sweep(scored: DataFrame, score: str = "churn_proba", label: str =
     19 running totals are then taken over a 19-row table.
     """
     spark = scored.sparkSession
-    levels = scored.groupBy(_grid_level(F.col(score)).alias("level")).agg(
+    levels = scored.groupBy(grid_level(F.col(score)).alias("level")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
@@ -122,7 +123,7 @@ def threshold_sweep(scored: DataFrame, score: str = "churn_proba", label: str =
         F.col("tp").cast("bigint").alias("tp"),
         F.col("fp").cast("bigint").alias("fp"),
         (F.lit(int(p_total)) - F.col("tp")).cast("bigint").alias("fn"),
-        _f1(F.col("tp"), F.col("fp"), F.lit(int(p_total)) - F.col("tp")).alias("f1"),
+        f1(F.col("tp"), F.col("fp"), F.lit(int(p_total)) - F.col("tp")).alias("f1"),
     )
 
 

@@ -19,15 +19,22 @@ def _with_session(valid_events: DataFrame) -> DataFrame:
     return valid_events.filter(F.col("user_session").isNotNull())
 
 
+def session_visits(valid_events: DataFrame, by: str | None = None) -> DataFrame:
+    """First and last time and event count of each user in each session.
+
+    Picking a session's owner needs a sort; summing up by user first doesn't.
+    """
+    keys = ["user_session"] if by is None else [by, "user_session"]
+    return _with_session(valid_events).groupBy(*keys, "user_id").agg(
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count(F.lit(1)).alias("n")
+    )
+
+
 def session_table(valid_events: DataFrame, by: str | None = None) -> DataFrame:
     """One row per session (per period when ``by`` names a period column):
     start, end, minutes, event count and owner."""
     keys = ["user_session"] if by is None else [by, "user_session"]
-    # Picking the owner needs a sort, so events are first summed up by user, which doesn't.
-    visits = _with_session(valid_events).groupBy(*keys, "user_id").agg(
-        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count(F.lit(1)).alias("n")
-    )
-    agg = visits.groupBy(*keys).agg(
+    agg = session_visits(valid_events, by).groupBy(*keys).agg(
         F.min("first_time").alias("session_start"),
         F.max("last_time").alias("session_end"),
         F.sum("n").alias("n_events"),

@@ -20,7 +20,7 @@ from churnlens.operators.cleaning import clean_events
 from churnlens.operators.enrich import derive_features, enrich_features, recency_bin
 from churnlens.operators.order_stats import grouped_quantiles
 from churnlens.operators.periods import period_label
-from churnlens.operators.labels import INACTIVITY_SOURCE, active_cohort, label_by_absence, label_by_inactivity
+from churnlens.operators.labels import active_cohort, inactivity_source, label_by_absence, label_by_inactivity
 from churnlens.operators.rollup import user_features
 from churnlens.operators.sampling import flip_labels
 from churnlens.sources.events import period_rows
@@ -114,8 +114,8 @@ def build_train_test(events: DataFrame, settings: Settings = Settings(), flip: b
     future = list(settings.periods.future)
     labels_source = "future"
     if not future or period_rows(events, future).isEmpty():
-        test_rows = label_by_inactivity(cohorts.filter(F.col("period") == "test"))
-        labels_source = INACTIVITY_SOURCE.format(threshold=30)
+        test_rows = label_by_inactivity(cohorts.filter(F.col("period") == "test"), settings.inactivity_threshold)
+        labels_source = inactivity_source(settings.inactivity_threshold)
         cohorts = cohorts.filter(F.col("period") == "train").unionByName(test_rows.drop("labels_source"))
     derived = derive_features(cohorts)
     present = [c for c in CLIPPED_COLUMNS if c in derived.columns]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import churnlens
-from churnlens.config import CLIPPED_COLUMNS, FEATURE_COLUMNS, Settings
+from churnlens.config import ALL_MONTH_FILES, CLIPPED_COLUMNS, FEATURE_COLUMNS, NEWEST_MONTH, Settings
 from churnlens.operators import align as AL
 from churnlens.operators import drift as DR
 from churnlens.operators import forest as FO
@@ -37,11 +37,12 @@ from churnlens.operators.periods import period_ends
 from churnlens.operators.sampling import flip_labels, sample_users, stratified_split
 from churnlens.plans import cohorts as C
 from churnlens.plans import explain as EX
+from churnlens.plans import monthly as MO
 from churnlens.plans import scoring as SC
 from churnlens.plans import training as TRN
-from churnlens.session import path_exists, work_dir
+from churnlens.session import fresh_dir, path_exists, work_dir
 from churnlens.sources.events import load_period_events, period_rows, read_event_exports, read_events
-from churnlens.sources.sinks import materialize, write_table
+from churnlens.sources.sinks import materialize, publish_table, write_table
 from churnlens.sources.tables import (
     read_candidate_report,
     read_gbt_trees,
@@ -74,7 +75,7 @@ def clean_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with unusable times, with the reason, stored for inspection."""
     raw = spark.read.parquet(table_path(data_dir, "shop_events"))
-    return write_table(quarantine_bad_events(raw), work_dir(spark, "quarantine_bad_events"))
+    return publish_table(quarantine_bad_events(raw), "quarantine_bad_events")
 
 
 def export_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,14 +195,14 @@ def stored_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History roll-up, stored (overwriting) and read back."""
-    return write_table(history_user_table(spark, data_dir), work_dir(spark, "user_feature_table"))
+    """History roll-up, stored as the newest version and read back."""
+    return publish_table(history_user_table(spark, data_dir), "user_feature_table")
 
 
 def enriched_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """21 model features of every history user, stored (overwriting)."""
+    """21 model features of every history user, stored as the newest version."""
     enriched, _caps = enrich_features(stored_history_users(spark, data_dir), SETTINGS.clip_quantile)
-    return write_table(enriched, work_dir(spark, "enriched_feature_table"))
+    return publish_table(enriched, "enriched_feature_table")
 
 
 def label_by_absence_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +299,7 @@ def sample_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_train_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test tables, each stored (overwriting), as one long table."""
+    """Train and test tables, each stored as the newest version, as one long table."""
     return _stored_train_test(spark, _events(spark, data_dir), "processed")
 
 
@@ -313,8 +314,8 @@ def train_test_from_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def _stored_train_test(spark: SparkSession, events: DataFrame, name: str) -> DataFrame:
     tt = C.build_train_test(events, SETTINGS)
-    train = write_table(tt.train, work_dir(spark, f"{name}_train"))
-    test = write_table(tt.test, work_dir(spark, f"{name}_test"))
+    train = publish_table(tt.train, f"{name}_train")
+    test = publish_table(tt.test, f"{name}_test")
     cols = ["user_id", *FEATURE_COLUMNS, "churn"]
     return train.select(F.lit("train").alias("split"), *cols).unionByName(
         test.select(F.lit("test").alias("split"), *cols)
@@ -406,7 +407,7 @@ def choose_best_candidate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested run records written as JSON documents and read back."""
     records = RP.run_records(read_candidate_report(spark, data_dir))
-    return RP.store_run_records(records, work_dir(spark, "run_report"))
+    return RP.store_run_records(records, fresh_dir(spark, "run_report"))
 
 
 # ---- stored models: scoring, importances, explanations ---------------------
@@ -506,29 +507,29 @@ def stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_dir(spark, "streams", hashlib.sha1(stamp.encode()).hexdigest()[:16], name)
 
 
-def run_dir(spark: SparkSession, data_dir: str) -> str:
+def run_dir(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> str:
     """Artifact folder of training runs over ``data_dir`` (model, reports, tables).
 
-    The folder is keyed by the event table's path, size and modification
-    time, the library version and the settings, so artifacts of changed
-    data or code are never reused.
+    The folder is keyed by path, size and modification time of every event file,
+    the library version and the settings, so artifacts of changed data or code
+    are never reused.
     """
     path = table_path(data_dir, "shop_events")
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(jpath)
-    stamp = (
-        f"{fs.makeQualified(jpath).toString()}|{status.getLen()}|{status.getModificationTime()}"
-        f"|{churnlens.__version__}|{SETTINGS!r}"
-    )
+    files, listing = [], fs.listFiles(jpath, True)
+    while listing.hasNext():
+        status = listing.next()
+        files.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    stamp = "\n".join([*sorted(files), churnlens.__version__, repr(settings)])
     return work_dir(spark, "runs", hashlib.sha1(stamp.encode()).hexdigest()[:16])
 
 
-def _cached_fit(spark: SparkSession, data_dir: str):
+def _cached_fit(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS):
     """A fit function that stores each fitted candidate under the run folder
     and reuses it when the same candidate was fitted on the same rows."""
-    root = f"{run_dir(spark, data_dir)}/fits"
+    root = f"{run_dir(spark, data_dir, settings)}/fits"
 
     def fit(rows: DataFrame, candidate, features, tag: str):
         params = hashlib.sha1(f"{MD.settings_key(candidate)}|{list(features)}".encode())
@@ -549,12 +550,23 @@ def _train_test(spark: SparkSession, data_dir: str, flip: bool = True):
 def train_churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training entry point: build and store train/test, compare the three
     candidates, refit the winner, store every artifact, return test scores."""
-    out = run_dir(spark, data_dir)
-    tt = _train_test(spark, data_dir)
+    return _train(spark, data_dir, SETTINGS)[0]
+
+
+def train_newest_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the newest month's customers, whose following month doesn't
+    exist yet: their labels come from inactivity."""
+    predictions, source = _train(spark, data_dir, Settings(periods=NEWEST_MONTH))
+    return predictions.withColumn("labels_source", F.lit(source))
+
+
+def _train(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, str]:
+    out = run_dir(spark, data_dir, settings)
+    tt = C.build_train_test(_events(spark, data_dir), settings)
     train = write_table(tt.train, f"{out}/processed_train")
     test = write_table(tt.test, f"{out}/processed_test")
-    run = TRN.train_churn_model(train, test, out, tt.labels_source, seed=SETTINGS.seed, fit=_cached_fit(spark, data_dir))
-    return run.predictions
+    fit = _cached_fit(spark, data_dir, settings)
+    return TRN.train_churn_model(train, test, out, tt.labels_source, seed=settings.seed, fit=fit).predictions, tt.labels_source
 
 
 def _trained(spark: SparkSession, data_dir: str):
@@ -659,6 +671,37 @@ def train_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.unionByName(pr)
 
 
+# ---- month by month ----------------------------------------------------------
+
+
+def feature_history_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's features as they stood after each monthly export."""
+    return MO.feature_history(spark, _events(spark, data_dir), fresh_dir(spark, "history"))
+
+
+def walk_forward_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-time test of the logistic model, repeated at every month end."""
+    return MO.walk_forward_evaluation(spark, _events(spark, data_dir))
+
+
+def compare_saved_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both saved models on every labelled month's active customers."""
+    trees = TR.load_trees(read_gbt_trees(spark, data_dir))
+    return MO.compare_saved_models(_events(spark, data_dir), trees, read_logit_weights(spark, data_dir))
+
+
+def score_drift_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the newest months' scores from those of the training users, with the scores kept by month."""
+    trees = TR.load_trees(read_gbt_trees(spark, data_dir))
+    train = _train_test(spark, data_dir, flip=False).train
+    return MO.score_drift_by_month(_events(spark, data_dir), train, trees, ALL_MONTH_FILES[-2:], fresh_dir(spark, "monthly_scores"))
+
+
+def return_after_silence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely customers are to come back after each length of silence."""
+    return MO.return_after_silence(clean_events(_events(spark, data_dir)))
+
+
 # ---- streaming --------------------------------------------------------------
 
 

@@ -6,7 +6,12 @@ stored files instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnlens.session import fresh_dir, work_dir
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -19,6 +24,35 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the newest version of a named table and return it.
+
+    Each version has a folder of its own, so tables read earlier stay readable;
+    :func:`newest_table` finds the last one that was written whole.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "tables", name)
+    df.write.parquet(path)
+    made = spark.createDataFrame([(time.time_ns(), path)], "written long, path string")
+    made.coalesce(1).write.mode("append").parquet(work_dir(spark, "versions", name))
+    return spark.read.parquet(path)
+
+
+def newest_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest version of a table stored by :func:`publish_table`."""
+    versions = spark.read.parquet(work_dir(spark, "versions", name))
+    return spark.read.parquet(versions.orderBy(F.desc("written")).first()["path"])
+
+
+def write_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Store ``df`` in one folder per value of ``column`` and return the stored table.
+
+    Values that ``df`` holds are replaced; folders of all others stay as they are.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json_documents(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with one JSON document per row (nested columns kept)."""
     df.write.mode("overwrite").json(path)
@@ -37,8 +71,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     pass reads a small stored table instead of recomputing the plan, and so
     a lost executor never forces a rerun from the raw events.
     """
-    from churnlens.session import fresh_dir
-
     path = fresh_dir(df.sparkSession, "stage", name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
