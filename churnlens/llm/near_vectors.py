@@ -93,18 +93,30 @@ def near_vector_components(
     """``vec_id``, ``n_links`` and ``component_id`` of every row of ``vec_id`` and ``embedding``.
 
     Vectors link when their cosine, in double precision, is at least ``least``.
-    NULL or zero vectors, those with a NULL or non-finite component, and those
-    of another length than most link with nothing. Equal vectors are compared
-    once and counted as often as they occur.
+    NULL or zero vectors and those with a NULL or non-finite component link with
+    nothing; vectors of each length are compared among themselves. Equal vectors
+    are compared once and counted as often as they occur.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
+    lengths = usable.groupBy(F.size("embedding").alias("width")).count().where("count > 1").orderBy("width").collect()
+    members = None
+    for width in (row["width"] for row in lengths):
+        found = _members(usable.where(F.size("embedding") == width), width, least, block, leading)
+        members = found if members is None else members.union(found)
+    if members is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    width = widths["width"]
-    keyed = usable.where(F.size("embedding") == width).withColumn("key", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
+    return vectors.select("vec_id").join(members, "vec_id", "left").select(
+        "vec_id",
+        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+        F.coalesce("component_id", "first_id", "vec_id").alias("component_id"),
+    )
+
+
+def _members(usable: DataFrame, width: int, least: float, block: int, leading: int) -> DataFrame:
+    """``vec_id``, ``first_id`` (of equal vectors), ``copies``, ``component_id`` and ``links`` of vectors of one length."""
+    keyed = usable.withColumn("key", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
     classes = keyed.groupBy("key").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     keyed = materialize(keyed.join(classes, "key").select("vec_id", "first_id", "copies", "embedding"), "vectors")
     distinct = keyed.where("vec_id = first_id").dropDuplicates(["vec_id"])
@@ -177,11 +189,7 @@ def near_vector_components(
     components = connected_components(found.select("u", "v")).withColumnRenamed("node", "first_id")
     counts = found.where("u = v").groupBy(F.col("u").alias("first_id")).agg(F.sum("links").alias("links"))
     members = keyed.select("vec_id", "first_id", "copies").distinct().join(components, "first_id", "left").join(counts, "first_id", "left")
-    return vectors.select("vec_id").join(members, "vec_id", "left").select(
-        "vec_id",
-        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-        F.coalesce("component_id", "first_id", "vec_id").alias("component_id"),
-    )
+    return members.select("vec_id", "first_id", "copies", "component_id", "links")
 
 
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_near_copies_leave_one_row(odd_docs, no_docs):
     assert near_text_components(no_docs).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    short, long = [1.0, 2.0], [1.0, 2.0, 0.0]
+    rows = [(0, short), (1, long), (2, [2.0, 4.1]), (3, long), (4, [9.0]), (5, [0.0, 1.0, 0.0]), (6, short)]
+    found = near_vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {tuple(r) for r in found} == {(0, 2, 0), (1, 1, 1), (2, 2, 0), (3, 1, 1), (4, 0, 4), (5, 0, 5), (6, 2, 0)}
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(20, 12))
