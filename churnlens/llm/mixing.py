@@ -3,7 +3,7 @@
 Each source gets a share of the mix's words. A source whose target exceeds its
 size gives every document once for certain; the rest of the target is filled
 with a sample of fixed size: documents are ranked by random odds divided by
-their inclusion odds and taken in that order. One that doesn't fit in what is
+their inclusion odds, which grow with their length, and taken in that order. One that doesn't fit in what is
 left of the target is passed over, until no document further down fits.
 """
 
@@ -28,9 +28,21 @@ def word_count(column: str = "text") -> Column:
     return F.regexp_count(whole_text(column), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def inclusion_odds(size: Column) -> Column:
+    """How much likelier than others of its source a document is taken: 1 at 254 words, 2 at some 65,000."""
+    return F.log2(size + 2) / 8
+
+
 def _random(seed: int) -> Column:
-    """A number in (0, 1) that depends on the document's id and the seed alone."""
-    return (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    """A document's place in the ranking of its source, in (0, 1).
+
+    Its random odds depend on its id and the seed alone; divided by its inclusion
+    odds, they are turned back into a share. What all documents of a source have
+    in common doesn't change their order.
+    """
+    u = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    odds = u / (1 - u) / inclusion_odds(word_count())
+    return odds / (1 + odds)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_copies: int) -> DataFrame:
@@ -72,7 +84,7 @@ def sampling_plan(
 ) -> DataFrame:
     """One row per source that says which documents the mix takes, and how often.
 
-    ``sizes`` has ``source``, ``size`` and ``u``, the document's random number.
+    ``sizes`` has ``source``, ``size`` and ``u``, the document's place in the ranking.
     ``parts`` are stretches of the ranking, each with the size up to which its
     documents are sampled. One more, (``extra_u``, ``extra_size``), is added if
     its size brings the words closer to the target. Rows equal in id and size
@@ -82,7 +94,7 @@ def sampling_plan(
     targets = targets.withColumn(
         "copies", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     ).withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size"))
-    # Every document of a source has the same inclusion odds.
+    # A source's own part of the inclusion odds.
     targets = targets.withColumn("p", F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0))
     cut = materialize(
         targets.select(
@@ -185,7 +197,7 @@ def _times() -> Column:
 
 
 def sized(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` (words) and the random number ``u`` of every document."""
+    """``doc_id``, ``source``, ``size`` (words) and the place ``u`` in its source's ranking of every document."""
     return docs.select("doc_id", "source", word_count().alias("size"), _random(seed).alias("u"))
 
 

@@ -142,6 +142,31 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert mixing.mix_table(odd_docs).count() == odd_docs.count() and mixing.mix_table(no_docs).count() == 0
 
 
+def test_mix_equals_a_plain_walk_down_the_ranking(spark):
+    pick = random.Random(6)
+    docs = spark.createDataFrame([(i, "w " * pick.choice([3, 40, 2000]), "s") for i in range(900)], "doc_id long, text string, source string")
+    drawn = []
+    for seed in range(3):
+        rows = mixing.sized(docs, seed).collect()
+        total = sum(r["size"] for r in rows)
+        gap, expected, left = total * 0.3, set(), []
+        for r in sorted(rows, key=lambda r: (r["u"], r["size"])):
+            if r["size"] <= gap:
+                gap -= r["size"]
+                expected.add(r["doc_id"])
+            else:
+                left.append(r)
+        # One more document may bring the words closer to the target.
+        closer = min(left, key=lambda r: (abs(r["size"] - gap), r["u"]))
+        if abs(closer["size"] - gap) < gap:
+            expected.add(closer["doc_id"])
+        taken = {r["doc_id"] for r in mixing.mix_table(docs, seed, weights=(1,), share=0.3).collect() if r["times"]}
+        assert taken == expected
+        drawn += [r["size"] for r in rows if r["doc_id"] in taken]
+    # Long documents are the likelier ones.
+    assert drawn.count(2000) > 1.5 * drawn.count(3)
+
+
 def test_mix_passes_over_a_long_document(spark):
     """Half of each source is wanted; one of its documents is nearly as long as all others together."""
     pick = random.Random(7)
