@@ -6,7 +6,10 @@ unless an operator says otherwise. A NULL text counts as the empty text.
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import gc
+import sys
 import tempfile
 import zipfile
 from collections.abc import Iterable, Iterator
@@ -39,6 +42,23 @@ def _send_package(application_id: str) -> None:
     SparkSession.active().sparkContext.addPyFile(str(archive))
 
 
+def free_worker_memory() -> None:
+    """Give up what earlier tasks left behind in this worker process.
+
+    Workers outlive their tasks. Without this, the pieces that an encoder
+    remembers and memory that was freed but never returned stay beside whatever
+    the next stage needs.
+    """
+    encoding = sys.modules.get("churnlens.llm.encoding")
+    if encoding:
+        encoding.encoder_for.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder. Once per application, this also sends the package to the executors."""
     _send_package(spark.sparkContext.applicationId)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import held_out_fold, lower_words, read_table, text_slices, whole_text
+from churnlens.llm.common import free_worker_memory, held_out_fold, lower_words, read_table, text_slices, whole_text
 
 #: Longest run of bytes, the predicted one included.
 ORDER = 6
@@ -291,10 +291,13 @@ def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, most: float = 0.
     *weights, offset = model.curve
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         scorer = WordScorer(shared.value)
         for rows, texts in text_slices(batches):
             score = 1 / (1 + np.exp(-(scorer.documents(texts) @ np.array(weights) + offset)))
             yield rows.filter(pa.array(score < most))
+        del scorer
+        free_worker_memory()
 
     return docs.mapInArrow(keep, docs.schema)
 
