@@ -42,7 +42,7 @@ from churnlens.plans import scoring as SC
 from churnlens.plans import training as TRN
 from churnlens.session import fresh_dir, path_exists, work_dir
 from churnlens.sources.events import load_period_events, period_rows, read_event_exports, read_events
-from churnlens.sources.sinks import materialize, publish_table, write_table
+from churnlens.sources.sinks import materialize, publish_table, write_for_lookup, write_table
 from churnlens.sources.tables import (
     read_candidate_report,
     read_gbt_trees,
@@ -564,7 +564,7 @@ def _train(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Data
     out = run_dir(spark, data_dir, settings)
     tt = C.build_train_test(_events(spark, data_dir), settings)
     train = write_table(tt.train, f"{out}/processed_train")
-    test = write_table(tt.test, f"{out}/processed_test")
+    test = write_for_lookup(materialize(tt.test, "test_rows"), f"{out}/processed_test", "user_id")
     fit = _cached_fit(spark, data_dir, settings)
     return TRN.train_churn_model(train, test, out, tt.labels_source, seed=settings.seed, fit=fit).predictions, tt.labels_source
 
@@ -585,7 +585,10 @@ def batch_score_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_single_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability of one test user (the smallest user_id), aligned."""
+    """Churn probability of one test user (the smallest user_id), aligned.
+
+    The stored table is laid out for such lookups, so few of its parts are read.
+    """
     model, test, _ = _trained(spark, data_dir)
     user_id = test.agg(F.min("user_id")).first()[0]
     return SC.score_one_user(model, test, user_id)

@@ -53,6 +53,24 @@ def write_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_for_lookup(df: DataFrame, path: str, key: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Overwrite ``path`` with ``df`` sorted by ``key``, in files that each cover a stretch of keys.
+
+    With the value ranges and Bloom filters that files then carry, a lookup by
+    key reads only the parts that can hold it.
+    """
+    files = max(1, -(-df.count() // rows_per_file))
+    (
+        df.repartitionByRange(files, key)
+        .sortWithinPartitions(key)
+        .write.mode("overwrite")
+        .option(f"parquet.bloom.filter.enabled#{key}", "true")
+        .option(f"parquet.bloom.filter.expected.ndv#{key}", str(rows_per_file))
+        .parquet(path)
+    )
+    return df.sparkSession.read.parquet(path)
+
+
 def write_json_documents(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with one JSON document per row (nested columns kept)."""
     df.write.mode("overwrite").json(path)
