@@ -42,12 +42,12 @@ def _send_package(application_id: str) -> None:
     SparkSession.active().sparkContext.addPyFile(str(archive))
 
 
-def free_worker_memory() -> None:
-    """Give up what earlier tasks left behind in this worker process.
+def free_memory() -> None:
+    """Give up what finished work left behind in this process.
 
-    Workers outlive their tasks. Without this, the pieces that an encoder
-    remembers and memory that was freed but never returned stay beside whatever
-    the next stage needs.
+    Workers outlive their tasks, and the driver outlives a fit. Without this, the
+    pieces that an encoder remembers and memory that was freed but never returned
+    stay beside whatever the next stage needs.
     """
     encoding = sys.modules.get("churnlens.llm.encoding")
     if encoding:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import (
     broadcast_if_small,
     connected_components,
-    free_worker_memory,
+    free_memory,
     hash_words,
     lower_words,
     mix64,
@@ -126,7 +126,7 @@ def _same_length(maps: list[np.ndarray]) -> np.ndarray:
 
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_worker_memory()
+        free_memory()
         for rows, texts in text_slices(batches, limit=_SLICE_BYTES):
             sets = shingle_sets(texts, words)
             keys = [int(mix64(s).sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
@@ -141,7 +141,7 @@ def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ],
                 names=["doc_id", "n_shingles", "class", "signatures", "bitmap"],
             )
-        free_worker_memory()
+        free_memory()
 
     return docs.mapInArrow(summarise, "doc_id long, n_shingles long, class long, signatures array<long>, bitmap binary")
 

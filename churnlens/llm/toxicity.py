@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import free_worker_memory, held_out_fold, lower_words, read_table, text_slices, whole_text
+from churnlens.llm.common import free_memory, held_out_fold, lower_words, read_table, text_slices, whole_text
 
 #: Longest run of bytes, the predicted one included.
 ORDER = 6
@@ -268,9 +268,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> T
     for label, word, n in zip(*(counted.column(c).to_pylist() for c in ("label", "word", "count")), strict=True):
         tables[label][word] = n
     ratios = fit_ratios(tables[1], tables[0])
+    del counted, tables
+    free_memory()
     model = docs.sparkSession.sparkContext.broadcast(ratios)
     scored = _with_document_scores(sample.where(for_curve), model).join(F.broadcast(picked), "doc_id").toPandas()
     curve = fit_curve(scored[["marked_share", "top_words"]].to_numpy(float), scored["label"].to_numpy(float))
+    free_memory()
     return ToxicityModel(ratios, curve)
 
 
@@ -291,13 +294,13 @@ def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, most: float = 0.
     *weights, offset = model.curve
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_worker_memory()
+        free_memory()
         scorer = WordScorer(shared.value)
         for rows, texts in text_slices(batches):
             score = 1 / (1 + np.exp(-(scorer.documents(texts) @ np.array(weights) + offset)))
             yield rows.filter(pa.array(score < most))
         del scorer
-        free_worker_memory()
+        free_memory()
 
     return docs.mapInArrow(keep, docs.schema)
 
