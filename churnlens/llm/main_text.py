@@ -5,7 +5,8 @@ Pages of a host come from a few templates. A token is a container of the page
 exactly the same pages form an equivalence class; large classes that many pages
 hold are template, nested in each other as their containers are. What differs
 from page to page fills the template's slots, and the slot that holds most of
-it is the main one.
+it is the main one. Template text inside that slot, such as a line on every
+article that asks readers to sign up, is left out.
 """
 
 from __future__ import annotations
@@ -24,9 +25,17 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import read_table, text_slices, whole_text
 from churnlens.sources.sinks import materialize
 
-#: Least pages and tokens of a class that counts as template.
+#: Least pages and tokens of a class that counts as template. Articles quote each other, so there it takes more pages.
 SUPPORT = 3
+ARTICLE_SUPPORT = 10
 CLASS_SIZE = 3
+#: Least share of a host's pages with one of its usual containers.
+USUAL = 0.01
+#: Least share of a page's varying text in its main slot, and in article elements that are the main slot.
+MAIN_SHARE = 0.7
+ARTICLE_SHARE = 0.25
+#: Least share of a slot's text that differs from page to page, if the rest is to count as template.
+OWN_SHARE = 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -116,9 +125,10 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _number(text: str) -> int:
-    """The text as a 64-bit number, by which pages of a host are compared."""
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+def _number(block: Block) -> int:
+    """The block's text and place as a 64-bit number, by which pages of a host are compared."""
+    key = f"{block.path}\0{block.text}".encode()
+    return int.from_bytes(hashlib.blake2b(key, digest_size=8).digest(), "little", signed=True)
 
 
 def _is_article(path: str) -> bool:
@@ -131,15 +141,18 @@ def host_of(url: str = "url") -> Column:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """``host``, ``page``, ``path``, ``text`` (as a number, NULL for the container itself), ``times`` and ``chars``."""
+    """``host``, ``page``, ``path``, ``text`` (as a number, NULL for the container itself), ``times`` and ``chars``.
+
+    Every page has the outermost container, whose path is empty.
+    """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "html"):
             out: tuple[list, ...] = ([], [], [], [], [], [])
             for host, page, text in zip(rows.column("host").to_pylist(), rows.column("page").to_pylist(), texts, strict=True):
                 blocks = page_blocks(text.decode())
-                found = Counter((b.path, _number(b.text), len(b.text)) for b in blocks)
-                found.update((path, None, 0) for path in {b.path for b in blocks})
+                found = Counter((b.path, _number(b), len(b.text)) for b in blocks)
+                found.update((path, None, 0) for path in {"", *(b.path for b in blocks)})
                 for (path, own, chars), times in found.items():
                     for column, value in zip(out, (host, page, path, own, times, times * chars), strict=True):
                         column.append(value)
@@ -153,53 +166,83 @@ def page_tokens(pages: DataFrame) -> DataFrame:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """One row per host: ``main_path``, its main slot, and ``fixed``, numbers of the template's own texts in that slot.
+    """One row per host: ``slots``, its usual containers with their mean text, and ``fixed``, numbers of the template's own texts.
 
-    An occurrence vector is kept as one number, the combined hashes of the
+    An occurrence vector is kept as two numbers, made from the hashes of the
     pages with the token's count on each, so that a host with any share of all
-    pages is summed up before it is shuffled. Article elements keep all their
-    text: pages that repeat an article are no template.
+    pages is summed up before it is shuffled. A class counts as template if
+    most pages with its container hold it, which also bounds the texts of a host.
     """
+    seen = F.xxhash64("page", "times")
     tokens = (
         page_tokens(pages)
         .groupBy("host", "path", "text")
-        .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+        .agg(
+            F.bit_xor(seen).alias("vector"),
+            F.sum(F.shiftrightunsigned(seen, 32)).alias("vector_sum"),  # rows that stand twice cancel out in the other
+            F.count("*").alias("pages"),
+            F.sum("chars").alias("chars"),
+        )
     )
     tokens = materialize(tokens, "page-tokens")
-    classes = tokens.groupBy("host", "vector").agg(F.count("*").alias("class_size"))
-    template = (F.col("class_size") >= CLASS_SIZE) & (F.col("pages") >= SUPPORT)
-    marked = tokens.join(classes, ["host", "vector"]).withColumn("template", template)
-    containers = tokens.where("text IS NULL").select("host", "path", F.col("vector").alias("container_vector"))
-    marked = marked.where("text IS NOT NULL").join(containers, ["host", "path"])
-    article = F.col("path").rlike(r"/(article|main)\b")
-    slots = marked.groupBy("host", "path").agg(
-        F.sum(F.when(F.col("template"), 0).otherwise(F.col("chars"))).alias("varying"),
-        F.sum("chars").alias("all_chars"),
-        # Text on every page that has the container belongs to the container's class.
-        F.collect_set(
-            F.when(F.col("template") & (F.col("vector") == F.col("container_vector")) & ~article, F.col("text"))
-        ).alias("fixed"),
+    frequent = tokens.where(F.col("pages") >= SUPPORT)
+    classes = frequent.groupBy("host", "vector", "vector_sum").agg(F.count("*").alias("class_size")).where(F.col("class_size") >= CLASS_SIZE)
+    containers = tokens.where("text IS NULL").select("host", "path", F.col("pages").alias("path_pages"))
+    least = F.when(F.col("path").rlike(r"/(article|main)\b"), ARTICLE_SUPPORT).otherwise(SUPPORT)
+    template = (
+        frequent.where(F.col("text").isNotNull() & (F.col("pages") >= least))
+        .join(classes, ["host", "vector", "vector_sum"], "left_semi")
+        .join(containers, ["host", "path"])
+        .where(F.col("pages") * 2 > F.col("path_pages"))
+        .groupBy("host", "path")
+        .agg(F.collect_set("text").alias("fixed"), F.sum("chars").alias("fixed_chars"))
     )
-    best = F.struct(article.alias("article"), "varying", "all_chars", "path", F.when(F.col("varying") > 0, F.col("fixed")).alias("fixed"))
-    return slots.groupBy("host").agg(F.max(best).alias("best")).select(
-        F.col("host").alias("template_host"), F.col("best.path").alias("main_path"), F.col("best.fixed").alias("fixed")
+    host_pages = containers.where("path = ''").select("host", F.col("path_pages").alias("host_pages"))
+    slots = (
+        tokens.groupBy("host", "path")
+        .agg(F.sum("chars").alias("chars"), F.max(F.when(F.col("text").isNull(), F.col("pages"))).alias("path_pages"))
+        .join(host_pages, "host")
+        .where((F.col("path_pages") >= SUPPORT) & (F.col("path_pages") >= F.col("host_pages") * USUAL))
+        .join(template, ["host", "path"], "left")
     )
+    own = (F.col("chars") - F.coalesce("fixed_chars", F.lit(0))) / F.col("path_pages")
+    return slots.groupBy(F.col("host").alias("template_host")).agg(
+        F.map_from_entries(F.collect_list(F.struct("path", own.alias("own")))).alias("slots"),
+        F.flatten(F.collect_list("fixed")).alias("fixed"),
+    )
+
 
+def main_slot(blocks: list[Block], slots: dict[str, float]) -> list[Block]:
+    """Blocks of the page's main slot: the innermost container with most of the text that varies over the host's pages.
 
-def _main_blocks(blocks: list[Block], main_path: str | None) -> list[Block]:
-    """Blocks of the host's main slot; a page without it gives its article, or its fullest container."""
-    if main_path and _is_article(main_path):
-        own = [b for b in blocks if _is_article(b.path)]
-    else:
-        own = [b for b in blocks if main_path and (b.path + "/").startswith(main_path + "/")]
-        own = own or [b for b in blocks if _is_article(b.path)]
-    if own or not blocks:
-        return own
-    sizes: Counter[str] = Counter()
+    Containers that the host seldom has count with their own text. Article
+    elements are the slot unless most text stands elsewhere.
+    """
+    own: Counter[str] = Counter()
     for b in blocks:
-        sizes[b.path] += len(b.text)
-    fullest = max(sizes, key=lambda p: (sizes[p], p))
-    return [b for b in blocks if (b.path + "/").startswith(fullest + "/")]
+        own[b.path] += len(b.text)
+    sizes = {path: slots.get(path, n) for path, n in own.items()}
+    if not any(sizes.values()):
+        sizes = own
+    total = sum(sizes.values())
+    articles = sum(n for path, n in sizes.items() if _is_article(path))
+    if articles and articles >= ARTICLE_SHARE * total:
+        return [b for b in blocks if _is_article(b.path)]
+    within: Counter[str] = Counter()
+    for path, n in sizes.items():
+        parts = path.split("/")
+        within.update({"/".join(parts[:i]): n for i in range(1, len(parts) + 1)})
+    main = max((path for path, n in within.items() if n >= MAIN_SHARE * total), key=lambda p: (p.count("/"), within[p], p), default="")
+    return [b for b in blocks if (b.path + "/").startswith(main + "/")]
+
+
+def without_template(blocks: list[Block], fixed: set[int]) -> list[Block]:
+    """The blocks that aren't the template's own.
+
+    Where hardly any text would be left, the pages repeat one article, and all of it stays.
+    """
+    left = [b for b in blocks if _number(b) not in fixed]
+    return left if sum(len(b.text) for b in left) >= OWN_SHARE * sum(len(b.text) for b in blocks) else blocks
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -217,21 +260,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "html"):
             found = []
-            for text, main_path, fixed in zip(
-                texts, rows.column("main_path").to_pylist(), rows.column("fixed").to_pylist(), strict=True
-            ):
-                blocks = page_blocks(text.decode())
-                own = _main_blocks(blocks, main_path)
-                if fixed:
-                    template = set(fixed)
-                    own = [b for b in own if _number(b.text) not in template]
-                found.append("\n\n".join(b.text for b in own))
+            for text, slots, fixed in zip(texts, rows.column("slots").to_pylist(), rows.column("fixed").to_pylist(), strict=True):
+                own = main_slot(page_blocks(text.decode()), dict(slots or ()))
+                found.append("\n\n".join(b.text for b in without_template(own, set(fixed or ()))))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("page_id"), rows.column("url"), pa.array(found, pa.string())], names=["page_id", "url", "text"]
             )
 
     joined = pages.drop("page").join(templates, F.col("host") == F.col("template_host"), "left")
-    return joined.select("page_id", "url", "html", "main_path", "fixed").mapInArrow(
+    return joined.select("page_id", "url", "html", "slots", "fixed").mapInArrow(
         extract, "page_id long, url string, text string"
     )
 

@@ -191,3 +191,53 @@ def test_main_text_of_pages(spark):
     rows += [(6, None, None), (7, "x", ""), (8, "http://other.example/", "<article><header><h2>A</h2></header>b<form>c</form></article>")]
     found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Head {i}\n\nOne & {i} two\n\nThree {i}" for i in range(6)} | {6: "", 7: "", 8: "A\n\nb"}
+
+
+def extracted(spark, rows) -> dict[int, str]:
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+
+
+def test_lines_on_every_article_are_template(spark):
+    pick = random.Random(3)
+
+    def sentence(n: int) -> str:
+        return " ".join(pick.choice(["river", "stone", "cloud", "meadow", "lantern", "harbour"]) for _ in range(n)) + f" {pick.random()}"
+
+    # Made-up pages: the host's articles end in the same lines; one article stands on twelve pages, and a quote on five.
+    sign_up = ["Read more like this", "Join our readers today", "Your address stays with us"]
+    copied, quote = [sentence(20) for _ in range(4)], [sentence(12) for _ in range(3)]
+    rows, expected = [], {}
+    for i in range(60):
+        own = copied if i % 5 == 0 else [sentence(20), *(quote if i % 12 == 1 else []), sentence(15)]
+        inside = "".join(f"<p>{t}</p>" for t in own) + "<section>" + "".join(f"<p>{t}</p>" for t in sign_up) + "</section>"
+        rows.append((i, f"http://a.example/{i}", f"<body><div>Top</div><article>{inside}</article></body>"))
+        expected[i] = "\n\n".join(own)
+    # Another host repeats one article on all of its pages: that is no template.
+    rows += [(i, "http://b.example/", "<article>" + "".join(f"<p>{t}</p>" for t in copied) + "</article>") for i in range(60, 80)]
+    expected |= dict.fromkeys(range(60, 80), "\n\n".join(copied))
+    assert extracted(spark, rows) == expected
+
+
+def test_each_layout_has_its_own_main_slot(spark):
+    # Made-up pages: a host with articles, and with plain pages of two sections.
+    rows, expected = [], {}
+    for i in range(40):
+        long = f"tale {i} " * 20
+        if i % 2:
+            page = f"<div class=top>Home</div><article><p>{long}</p></article>"
+        else:
+            page = f"<div class=top>Home</div><div class=page><div class=lead>{long}</div><div class=rest>{long}end</div></div>"
+        rows.append((i, f"http://c.example/{i}", page))
+        expected[i] = long.strip() if i % 2 else f"{long.strip()}\n\n{long}end"
+    assert extracted(spark, rows) == expected
+
+
+def test_main_text_of_odd_pages(spark):
+    long = "word " * 300_000
+    rows = [(1, "http://d.example/", f"<article>{long}</article>"), (1, "http://d.example/", f"<article>{long}</article>"), (2, None, "<p"), (None, "", "plain")]
+    pages = spark.createDataFrame([(*r, 1, "x") for r in rows], "page_id long, url string, html string, host int, text string")
+    found = main_text.extract_main_text(pages)
+    assert found.columns == ["page_id", "url", "text"]
+    assert sorted((r["page_id"] or 0, len(r["text"])) for r in found.collect()) == [(0, 5), (1, len(long) - 1), (1, len(long) - 1), (2, 0)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
