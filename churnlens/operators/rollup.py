@@ -3,7 +3,9 @@
 All per-user measures are one ``groupBy("user_id")`` with conditional
 aggregates (partial aggregation absorbs a hot user before the shuffle);
 only the owned-session mean needs the session aggregate and one join on
-``user_id``. The period end is a scalar computed once and folded in as a
+``user_id``. Distinct days, categories and brands are gathered as sets in the
+same pass, so events aren't multiplied to count them; a user's sets never
+outgrow the calendar and the shop's catalogue. The period end is a scalar computed once and folded in as a
 literal.
 """
 
@@ -57,13 +59,18 @@ def total_spend_agg() -> Column:
     return F.coalesce(F.sum(purchase_price()), F.lit(0.0)).alias("total_spend")
 
 
+def _n_distinct(values: Column) -> Column:
+    """Exact number of distinct non-NULL values, all of them from a bounded vocabulary."""
+    return F.size(F.collect_set(values)).cast("bigint")
+
+
 def active_days_agg() -> Column:
-    return F.count_distinct(utc_day(F.col("event_time"))).alias("active_days")
+    return _n_distinct(utc_day(F.col("event_time"))).alias("active_days")
 
 
 def distinct_or_null(column: str, alias: str) -> Column:
     """Exact distinct non-NULL count, NULL when the user has none."""
-    return F.nullif(F.count_distinct(F.col(column)), F.lit(0)).alias(alias)
+    return F.nullif(_n_distinct(F.col(column)), F.lit(0)).alias(alias)
 
 
 def _per_user(valid_events: DataFrame, *aggs: Column) -> DataFrame:

@@ -47,6 +47,11 @@ def test_rollup_matches_hand_computed(events):
     assert _table(users) == EXPECTED
 
 
+def test_rollup_counts_distinct_values_without_multiplying_events(events):
+    users = user_features(clean_events(events), end_micros=0)
+    assert "Expand" not in users._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_clean_and_quarantine_partition_the_input(events):
     clean = clean_events(events)
     bad = quarantine_bad_events(events)
