@@ -80,15 +80,16 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return df.select(*cols)
 
 
-def _read_export(spark: SparkSession, path: str) -> DataFrame:
+def _read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """One CSV export as text columns plus ``source_file``, its file name.
 
     Fields may hold commas, doubled quotes, backslashes, line breaks and outer
-    white space, all kept; an empty field is NULL.
+    white space, all kept; an empty field is NULL. A file whose fields may hold
+    line breaks can only be read by one task; without them, many share it.
     """
     df = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -101,27 +102,29 @@ def _read_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def union_event_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def union_event_files(spark: SparkSession, paths: Sequence[str], line_breaks: bool = True) -> DataFrame:
     """UNION ALL of monthly CSV exports, matched by column name.
 
     Each file is read on its own so that files with reordered columns line
     up; a column missing from one file is NULL for its rows; duplicates stay.
-    ``source_file`` names each row's export. A missing file raises.
+    ``source_file`` names each row's export. A missing file raises. Pass
+    ``line_breaks=False`` for large exports without line breaks inside fields.
     """
     if not paths:
         raise ValueError("no event files given")
-    frames = [_read_export(spark, p) for p in paths]
+    frames = [_read_export(spark, p, line_breaks) for p in paths]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def read_event_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_event_exports(spark: SparkSession, paths: Sequence[str], line_breaks: bool = True) -> DataFrame:
     """Monthly CSV exports as one event table of the export schema.
 
-    Raises when an export is missing or lacks a required column.
+    Raises when an export is missing or lacks a required column. Pass
+    ``line_breaks=False`` for large exports without line breaks inside fields.
     """
     if not paths:
         raise ValueError("no event files given")
-    return reduce(DataFrame.unionByName, [conform_events(_read_export(spark, p)) for p in paths])
+    return reduce(DataFrame.unionByName, [conform_events(_read_export(spark, p, line_breaks)) for p in paths])
 
 
 def load_period_events(events: DataFrame, files: Iterable[str]) -> DataFrame:

@@ -47,3 +47,17 @@ def test_exports_keep_odd_text_and_name_their_file(spark, tmp_path):
     a.write_text("event_time,user_id\nt1,1\n")
     with pytest.raises(ValueError):
         read_event_exports(spark, [str(a)])
+
+
+def test_exports_without_line_breaks_are_read_in_parts(spark, tmp_path):
+    path = tmp_path / "2024-Jul.csv"
+    path.write_text("event_time,event_type,user_id,brand\n" + "".join(f't{i},view,{i},"a, ""{i}"" "\n' for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split = read_event_exports(spark, [str(path)], line_breaks=False)
+        whole = read_event_exports(spark, [str(path)])
+        assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions() == 1
+        assert sorted(split.select("user_id", "brand").collect()) == sorted(whole.select("user_id", "brand").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -8,6 +8,7 @@ from churnlens.operators.cleaning import clean_events
 from churnlens.operators.rollup import user_features
 from churnlens.operators.sessions import sessions_with_owner
 from churnlens.sources.events import RAW_EVENT_SCHEMA
+from churnlens.streaming.common import batch_writer, latest_versions
 from churnlens.streaming.features import stream_session_durations, stream_user_features
 from churnlens.streaming.labels import stream_returned_users
 
@@ -67,3 +68,17 @@ def test_sessions_and_returns(spark, tmp_path):
     assert same_rows([tuple(r) for r in sessions.collect()], [tuple(r) for r in expected.collect()])
     returned = stream_returned_users(spark, src, ["2024-Aug.csv"], str(tmp_path / "r"))
     assert sorted(r["user_id"] for r in returned.collect()) == [10, 11, 12, 13]
+
+
+def test_merged_batches_give_the_same_versions(spark, tmp_path):
+    changes = str(tmp_path / "changes")
+    write, expected = batch_writer(changes), {}
+    for batch in range(8):
+        rows = [(key, batch * 100 + key) for key in range(batch % 3, 12, 1 + batch % 4)]
+        write(spark.createDataFrame(rows, "k int, v int"), batch)
+        expected |= dict(rows)
+        found = latest_versions(spark, changes, ["k"], ["v"], merge_after=3)
+        assert dict(map(tuple, found.collect())) == expected
+    # Batches 0 to 5 were merged in two steps and are no longer read.
+    read = {path.split("/")[-2] for path in found.inputFiles()}
+    assert read == {"upto=5", "batch_id=6", "batch_id=7"}
