@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from churnlens.operators import boosting
 from churnlens.operators.boosting import Boosting, fit_boosted
 from churnlens.operators.forest import FlatForest, score_with_trees
 from churnlens.operators.trees import Node, Tree
@@ -83,6 +84,22 @@ def test_spread_rows_give_the_same_trees(rows):
     assert np.allclose(*(FlatForest(t, ["a", "b", "c"]).margins(x) for t in (alone, spread)), atol=1e-9)
 
 
+def test_each_level_sums_up_half_of_the_rows_at_most(monkeypatch):
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, 20, (3000, 5)).astype(np.uint8)
+    rows = boosting.Rows(bins, rng.integers(0, 2, 3000).astype(float), np.ones(3000), np.arange(3000, dtype=np.uint64), np.zeros(3000))
+    summed = []
+    add_up = boosting.LeafRows._add_up
+    monkeypatch.setattr(boosting.LeafRows, "_add_up", lambda self, own: summed.append(len(own)) or add_up(self, own))
+    (tree,) = boosting.boost(rows, Boosting(1, max_depth=6, bins=32))
+    assert max(tree.depth) == 6 and 3000 < sum(summed) <= 3000 + 5 * 1500
+    # Every node's totals are those of the rows that reach it.
+    leaf = boosting.settle(bins, tree)
+    leaves = [n for n in range(len(tree.left)) if tree.left[n] < 0 and (leaf == n).any()]
+    assert [tree.total[n][2] for n in leaves] == [(leaf == n).sum() for n in leaves]
+    assert np.allclose([tree.total[n][0] for n in leaves], [(0.5 - rows.label[leaf == n]).sum() for n in leaves])
+
+
 def test_one_class_and_no_rows(rows):
     _, _, _, table = rows
     settings = Boosting(2, 0.3, max_leaves=4, l2=1.0)
