@@ -90,6 +90,7 @@ def test_each_level_sums_up_half_of_the_rows_at_most(monkeypatch):
     rows = boosting.Rows(bins, rng.integers(0, 2, 3000).astype(float), np.ones(3000), np.arange(3000, dtype=np.uint64), np.zeros(3000))
     summed = []
     add_up = boosting.LeafRows._add_up
+    monkeypatch.setattr(boosting, "MANY_ROWS", 0)
     monkeypatch.setattr(boosting.LeafRows, "_add_up", lambda self, own: summed.append(len(own)) or add_up(self, own))
     (tree,) = boosting.boost(rows, Boosting(1, max_depth=6, bins=32))
     assert max(tree.depth) == 6 and 3000 < sum(summed) <= 3000 + 5 * 1500
