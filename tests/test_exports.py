@@ -9,7 +9,7 @@ import pytest
 
 from churnlens.config import Settings
 from churnlens.functions.timeparse import bad_time_reason
-from churnlens.operators.exports import export_quality_report
+from churnlens.operators.exports import export_quality_report, row_digest
 from churnlens.plans.cohorts import build_train_test
 
 NAN = float("nan")
@@ -36,6 +36,12 @@ def test_export_quality_report(spark):
     assert found["extra.csv"] == (1, 1, 0, 1, None, None, None, 0, 0, 0, 0)
 
 
+def test_digests_tell_rows_apart_as_a_comparison_does(spark):
+    rows = [("a", "b", 0.0), ("a", "b", -0.0), (None, "ab", NAN), (None, "ab", NAN), ("ab", None, NAN), ("", "ab", NAN), ("-", "ab", NAN), ("a", "b", None)]
+    table = spark.createDataFrame(rows, "x string, y string, z double")
+    assert table.select(row_digest(table)).distinct().count() == table.distinct().count() == 6
+
+
 def test_time_with_a_line_feed_is_bad(spark):
     rows = spark.createDataFrame([("2024-07-01 10:00:00\n",), ("2024-07-01 10:00:00",)], "t string")
     assert [r[0] for r in rows.select(bad_time_reason(rows["t"])).collect()] == ["bad_time", None]
