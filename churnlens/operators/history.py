@@ -26,6 +26,9 @@ from churnlens.operators.rollup import ROLLUP_COLUMNS, is_purchase, purchase_pri
 from churnlens.operators.sessions import session_visits
 from churnlens.session import path_exists
 
+#: Event columns that a history is made from.
+HISTORY_COLUMNS = ("user_id", "event_time", "event_type", "category_code", "brand", "price", "user_session")
+
 _SUMS = ("clicks", "purchases", "spend", "priced", "n_days", "n_categories", "n_brands", "n_sessions", "session_micros")
 
 
@@ -74,13 +77,18 @@ def _touched_sessions(events: DataFrame, known: DataFrame | None) -> DataFrame:
     return merged
 
 
+def holds_export(spark: SparkSession, store: str, name: str) -> bool:
+    """Whether an export was added to the store as a whole."""
+    return path_exists(spark, f"{store}/users/as_of={name}/_SUCCESS")
+
+
 def add_export(spark: SparkSession, store: str, events: DataFrame, name: str, earlier: Sequence[str]) -> None:
     """Add one export's valid events to the store; ``earlier`` names those it already holds, oldest first.
 
     An export that is already there is left as it is. ``users`` is written last,
     so an export counts as added only when everything else is in place.
     """
-    if path_exists(spark, f"{store}/users/as_of={name}/_SUCCESS"):
+    if holds_export(spark, store, name):
         return
 
     def keep(rows: DataFrame, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ from churnlens.config import ALL_MONTH_FILES
 from churnlens.operators import metrics as M
 from churnlens.operators.group_metrics import metrics_by_group
 from churnlens.operators.trees import Node, Tree
+from churnlens.plans import monthly
 from churnlens.plans.cohorts import period_user_table
 from churnlens.plans.monthly import feature_history, monthly_cohorts, return_after_silence, score_drift_by_month, store_history
 from churnlens.session import fresh_dir
@@ -38,6 +39,16 @@ def test_merged_months_equal_a_roll_up_from_raw_events(spark, events):
         assert same_rows(spark_rows(own), spark_rows(expected))
 
 
+def test_events_are_cleaned_once_for_all_lacking_exports(spark, events, monkeypatch):
+    cleaned = []
+    clean = monthly.valid_period_events
+    monkeypatch.setattr(monthly, "valid_period_events", lambda rows, files: cleaned.append(list(files)) or clean(rows, files))
+    store = fresh_dir(spark, "history")
+    for n in (2, 2, 3):
+        store_history(spark, events, store, ALL_MONTH_FILES[:n])
+    assert cleaned == [list(ALL_MONTH_FILES[:2]), [ALL_MONTH_FILES[2]]]
+
+
 def test_sessions_that_go_on_change_hands(spark):
     """Made-up events: a later export holds an earlier visit of another user to the same session."""
     rows = [
