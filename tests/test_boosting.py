@@ -101,6 +101,21 @@ def test_each_level_sums_up_half_of_the_rows_at_most(monkeypatch):
     assert np.allclose([tree.total[n][0] for n in leaves], [(0.5 - rows.label[leaf == n]).sum() for n in leaves])
 
 
+def test_narrow_columns_are_summed_up_together(monkeypatch):
+    """Bundled columns give each column's own sums, exactly, in fewer passes over the rows than there are columns."""
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, [64, 2, 1, 16, 64, 16, 9, 2, 16], (4000, 9)).astype(np.uint8)
+    rows = boosting.Rows(bins, rng.integers(0, 2, 4000).astype(float), rng.random(4000), np.arange(4000, dtype=np.uint64), rng.normal(size=4000))
+    settings, columns = Boosting(row_share=0.7), np.array([0, 1, 2, 3, 5, 6, 8])
+    sums, bundles = boosting.gradient_sums(rows, 0, settings), boosting.Bundles(bins)
+    assert sorted(c for m in bundles.members for c in m) == list(range(9)) and len(bundles.members) <= 4
+    plain = boosting.histograms(bins[:, columns], np.zeros(4000, int), sums, [0], 64)
+    for many in (0, 10_000):
+        monkeypatch.setattr(boosting, "MANY_ROWS", many)
+        found = boosting.LeafRows(np.ascontiguousarray(bins.T), columns, sums, 64, bundles).sum_up(boosting.Growth(columns), [0])
+        assert np.array_equal(found, plain)
+
+
 def test_one_class_and_no_rows(rows):
     _, _, _, table = rows
     settings = Boosting(2, 0.3, max_leaves=4, l2=1.0)
