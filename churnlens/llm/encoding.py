@@ -73,6 +73,8 @@ class WordEncoder:
 @functools.lru_cache(maxsize=1)
 def encoder_for(vocabulary: str) -> WordEncoder:
     """The worker process's encoder, kept from task to task with the pieces it knows."""
+    # Every core has a task of its own; more threads would only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(vocabulary)
 
 

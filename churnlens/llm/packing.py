@@ -50,23 +50,49 @@ class Piece:
 
 
 class Packer:
-    """Fills sequences from a pool of waiting pieces."""
+    """Fills sequences from a pool of waiting pieces.
+
+    Pieces of equal needs are one kind. The kinds stay in arrays that are changed
+    piece by piece, so filling a sequence costs little however many wait.
+    """
 
     def __init__(self, limits: Limits):
         self.limits = limits
-        self._caps = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-        self._pool: dict[tuple[int, int], list[Piece]] = {}
+        self._tokens = np.zeros(0, np.int64)
+        self._loss = np.zeros(0, np.int64)
+        self._counts = np.zeros(0, np.int64)
+        self._pieces: list[list[Piece]] = []
+        self._place: dict[tuple[int, int], int] = {}
+        self._free: list[int] = []
         self.waiting = 0
 
     def add(self, piece: Piece) -> None:
-        self._pool.setdefault((piece.length, piece.loss), []).append(piece)
+        kind = (piece.length, piece.loss)
+        at = self._place.get(kind)
+        if at is None:
+            if not self._free:
+                self._make_room()
+            at = self._place[kind] = self._free.pop()
+            self._tokens[at], self._loss[at] = kind
+        self._pieces[at].append(piece)
+        self._counts[at] += 1
         self.waiting += piece.length
 
-    def _take(self, kind: tuple[int, int]) -> Piece:
-        pieces = self._pool[kind]
-        piece = pieces.pop()
-        if not pieces:
-            del self._pool[kind]
+    def _make_room(self) -> None:
+        old = len(self._pieces)
+        more = max(old, 64)
+        self._tokens, self._loss, self._counts = (
+            np.concatenate([a, np.zeros(more, np.int64)]) for a in (self._tokens, self._loss, self._counts)
+        )
+        self._pieces += [[] for _ in range(more)]
+        self._free = list(range(old + more - 1, old - 1, -1))
+
+    def _take(self, at: int) -> Piece:
+        piece = self._pieces[at].pop()
+        self._counts[at] -= 1
+        if not self._pieces[at]:
+            del self._place[piece.length, piece.loss]
+            self._free.append(at)
         self.waiting -= piece.length
         return piece
 
@@ -77,39 +103,28 @@ class Packer:
         sequence stays short of its length only when segments, loss-bearing
         tokens or the pool run out.
         """
-        room = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], np.int64)
-        kinds = np.array([(length, 1, loss) for length, loss in self._pool], np.int64).reshape(-1, 3)
-        counts = np.array([len(p) for p in self._pool.values()], np.int64)
+        tokens, segments, loss = self.limits.tokens, self.limits.segments, self.limits.loss_tokens
         placed: list[Piece] = []
-        while room[0] and room[1] and counts.any():
-            fits = (kinds <= room).all(axis=1) & (counts > 0)
-            if room[1] == 1:  # the last segment has to close the gap
-                fits &= kinds[:, 0] == room[0]
+        while tokens and segments and self.waiting:
+            there = self._counts > 0
+            fits = there & (self._tokens <= tokens) & (self._loss <= loss)
+            if segments == 1:  # the last segment has to close the gap
+                fits &= self._tokens == tokens
             if fits.any():
-                score = np.where(fits, (kinds / self._caps) @ (room / self._caps), -1.0)
-                best = int(score.argmax())
-                piece = self._take((int(kinds[best, 0]), int(kinds[best, 2])))
-                counts[best] -= 1
+                # Every piece needs one segment, so that measure doesn't change the order.
+                score = self._tokens * (tokens / self.limits.tokens**2) + self._loss * (loss / self.limits.loss_tokens**2)
+                piece = self._take(int(np.where(fits, score, -1.0).argmax()))
             else:
-                best = int(np.where(counts > 0, kinds[:, 0], -1).argmax())
-                whole = self._take((int(kinds[best, 0]), int(kinds[best, 2])))
-                counts[best] -= 1
-                free = whole.length - whole.loss
-                length = min(int(room[0]), whole.length, free + int(room[2]))
+                whole = self._take(int(np.where(there, self._tokens, -1).argmax()))
+                length = min(tokens, whole.length, whole.length - whole.loss + loss)
                 if not length:
                     self.add(whole)
                     break
                 piece, rest = whole.cut(length) if length < whole.length else (whole, None)
                 if rest:
                     self.add(rest)
-                    at = np.flatnonzero((kinds[:, 0] == rest.length) & (kinds[:, 2] == rest.loss))
-                    if len(at):
-                        counts[at[0]] += 1
-                    else:
-                        kinds = np.vstack([kinds, [rest.length, 1, rest.loss]])
-                        counts = np.append(counts, 1)
             placed.append(piece)
-            room -= np.array([piece.length, 1, piece.loss])
+            tokens, segments, loss = tokens - piece.length, segments - 1, loss - piece.loss
         return self._trim(placed)
 
     def _trim(self, placed: list[Piece]) -> list[Piece]:

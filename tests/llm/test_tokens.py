@@ -75,3 +75,18 @@ def test_loss_bearing_tokens_are_limited(spark):
 
 def test_packing_no_documents(no_docs):
     assert packing.pack_documents(no_docs).count() == 0
+
+
+def test_packer_keeps_its_kinds_of_pieces_in_place():
+    """Filling never goes through the pool again: kinds stay where they are, and places of used-up ones are taken anew."""
+    packer, number = packing.Packer(packing.Limits(128)), 0
+    for turn in range(20):
+        for length in range(turn % 3 + 1, 120, 2):
+            packer.add(packing.Piece(number, 0, length, length))
+            number += 1
+        while packer.waiting > 500:
+            assert sum(p.length for p in packer.fill()) == 128
+    assert len(packer._pieces) == 128
+    while packer.waiting:
+        assert packer.fill()
+    assert not packer._counts.any() and not any(packer._pieces) and not packer._place
