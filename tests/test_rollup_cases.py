@@ -112,3 +112,20 @@ def test_default_filling_and_recency_rule(spark):
     assert filled[1]["clicks"] == 0 and filled[1]["avg_session_time"] == 0.0 and filled[1]["n_unique_brands"] is None
     rec = {r["user_id"]: r["days_since_last_visit"] for r in apply_recency_sentinel(df, 30).collect()}
     assert rec == {1: 31.0, 2: 4.0}
+
+
+def test_several_periods_take_two_passes_over_the_events(spark):
+    rows = [("2024-07-01 00:00:00", "view", 1, "a", "x"), ("2024-07-03 00:00:00", "view", 2, "b", "x"), ("2024-08-09 00:00:00", "view", 1, "c", "y")]
+    events = spark.createDataFrame(rows, "event_time string, event_type string, user_id long, user_session string, source_file string")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    users = user_features(clean_events(events.mapInArrow(count, events.schema)), by="source_file")
+    found = {(r["source_file"], r["user_id"]): r["account_age_days"] for r in users.collect()}
+    assert found == {("x", 1): 2.0, ("x", 2): 0.0, ("y", 1): 0.0}
+    # One for the users and one for their sessions.
+    assert read.value == 2 * len(rows)
