@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from churnlens.operators import boosting
-from churnlens.operators.boosting import Boosting, fit_boosted
+from churnlens.operators.boosting import Boosting, Rows, fit_boosted, gradient_sums, grow, histograms, settle
 from churnlens.operators.forest import FlatForest, score_with_trees
 from churnlens.operators.trees import Node, Tree
 
@@ -151,3 +151,24 @@ def test_incomplete_nodes_average_their_children(spark):
     inputs = {r["user_id"]: reached(r["a"], r["b"]) for r in users.collect()}
     for row in score_with_trees(users, trees).collect():
         assert row["margin"] == pytest.approx(-0.5 + 0.1 * inputs[row["user_id"]], abs=1e-12)
+
+
+def test_leaves_opened_one_by_one_give_the_same_tree_from_fewer_sums():
+    random = np.random.default_rng(5)
+    bins = random.integers(0, 16, (3000, 4)).astype(np.uint8)
+    label = (random.random(3000) < bins[:, 0] / 16).astype(float)
+    settings = Boosting(max_leaves=12, min_rows=20, bins=16)
+    sums = gradient_sums(Rows(bins, label, np.ones(3000), np.zeros(3000, np.uint64), np.zeros(3000)), 0, settings)
+
+    def grown(at_once):
+        asked = []
+
+        def sum_up(tree, leaves):
+            asked.extend(leaves)
+            return histograms(bins, settle(bins, tree), sums, leaves, 16)
+
+        tree, chosen = grow(sum_up, np.arange(4), settings, at_once)
+        return sorted((tree.feature[n], tree.cut[n], tree.gain[n]) for n in chosen), len(asked)
+
+    (alone, few), (together, many) = grown(1), grown(None)
+    assert alone == together and few < many
