@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from churnlens.functions.timeparse import parse_event_time
+from churnlens.operators.cleaning import clean_events
 
 
 def test_event_times_follow_the_calendar_in_every_session_zone(spark):
@@ -30,3 +31,10 @@ def test_event_times_follow_the_calendar_in_every_session_zone(spark):
             assert {r["t"]: r["m"] for r in table.collect()} == {t: micros(t) for t in texts}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_cleaning_checks_the_layout_once(spark):
+    events = spark.range(3).selectExpr("concat('2024-07-0', id, ' 10:00:00 UTC') AS event_time", "'view' AS event_type", "id AS user_id")
+    valid = clean_events(events)
+    assert valid.count() == 2  # there is no day 0
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1

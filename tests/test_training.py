@@ -1,6 +1,7 @@
 """The training workflow from train and test rows to stored artifacts, with few rounds."""
 
 import dataclasses
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,20 @@ def test_training_compares_refits_and_stores(spark, tables):
         assert spark.read.option("header", True).csv(f"{out}/feature_importances").count() == len(FEATURE_COLUMNS)
 
 
+def test_refits_begin_while_candidates_are_compared(spark, tables):
+    begun = Event()
+
+    def fit(rows, candidate, features, tag):
+        if tag == "all":
+            begun.set()
+        else:
+            assert begun.wait(60), "no refit has begun"
+        return fit_candidate(rows, candidate, features)
+
+    run = train_churn_model(tables.train, tables.test, fresh_dir(spark, "run"), candidates=[logreg_preset()], fit=fit)
+    assert run.model.name == "logreg"
+
+
 def test_winner_is_the_first_of_the_best():
     rows = [("logreg", 0.7), ("xgboost", 0.8), ("lightgbm", 0.8), ("other", None)]
     assert choose_winner(rows)[0] == "lightgbm" and choose_winner([("logreg", None)]) is None
