@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from churnlens.config import FEATURE_COLUMNS, NEWEST_MONTH, Settings
 from churnlens.operators.models import fit_candidate, lightgbm_preset, load_model, logreg_preset, score, xgboost_preset
-from churnlens.operators import metrics as M
+from churnlens.operators import impute, metrics as M, models
 from churnlens.operators.sampling import stratified_split
+from churnlens.plans import jobs
 from churnlens.plans.cohorts import build_train_test
 from churnlens.plans.training import choose_winner, train_churn_model
 from churnlens.session import fresh_dir
@@ -65,6 +66,20 @@ def test_refits_begin_while_candidates_are_compared(spark, tables):
     assert run.model.name == "logreg"
 
 
+def test_candidates_share_the_medians_of_their_rows(spark, tables, data_root, monkeypatch):
+    learned = []
+
+    def learn(rows, features, plain=impute.learn_medians):
+        learned.append(plain(rows, features))
+        return learned[-1]
+
+    monkeypatch.setattr(impute, "learn_medians", learn)
+    monkeypatch.setattr(models, "learn_medians", learn)
+    fit = jobs._cached_fit(spark, f"{data_root}/sf0.01")
+    found = [fit(tables.train, logreg_preset(c), FEATURE_COLUMNS, "medians") for c in (3.0, 4.0)]
+    assert len(learned) == 1 and all(model.medians == learned[0] for model in found)
+
+
 def test_winner_is_the_first_of_the_best():
     rows = [("logreg", 0.7), ("xgboost", 0.8), ("lightgbm", 0.8), ("other", None)]
     assert choose_winner(rows)[0] == "lightgbm" and choose_winner([("logreg", None)]) is None
